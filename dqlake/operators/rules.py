@@ -434,8 +434,13 @@ def keyed_results(
     tables: dict[str, DataFrame],
     dictionary_values: DataFrame | None,
     keyed: list[BoundRule],
+    ref_tables: dict[str, DataFrame] | None = None,
 ) -> DataFrame | None:
-    """required/valid of uniqueness and membership rules from per-key counts."""
+    """required/valid of uniqueness and membership rules from per-key counts.
+
+    ``ref_tables`` supplies referenced (parent) tables when they differ from
+    the checked ones, for example when only the checked tables are sampled.
+    """
     if not keyed:
         return None
     by_table: dict[str, list[BoundRule]] = {}
@@ -447,7 +452,8 @@ def keyed_results(
         counts = kc if counts is None else counts.unionByName(kc)
     slots = _slot_map(spark, keyed)
     kc = counts.join(F.broadcast(slots), "slot")  # slots: one row per rule, bounded by the rule set
-    refs = reference_values(tables, dictionary_values, [r.ref_key for r in keyed if r.check_type == "in"])
+    refs = reference_values(ref_tables or tables, dictionary_values,
+                            [r.ref_key for r in keyed if r.check_type == "in"])
     if refs is not None:
         refs = refs.withColumn("member", F.lit(True))
         kc = kc.join(refs, ["ref_key", "key"], "left")
@@ -464,6 +470,7 @@ def count_rules(
     tables: dict[str, DataFrame],
     dictionary_values: DataFrame | None,
     plan: list[BoundRule],
+    ref_tables: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """(rule_id, columns, required, valid) for every planned rule; rules with no rows give 0."""
     parts = []
@@ -473,7 +480,7 @@ def count_rules(
             by_table.setdefault(r.table, []).append(r)
     for t, rs in by_table.items():
         parts.append(_row_level_counts(tables[t], rs))
-    kr = keyed_results(spark, tables, dictionary_values, [r for r in plan if r.check_type in KEYED])
+    kr = keyed_results(spark, tables, dictionary_values, [r for r in plan if r.check_type in KEYED], ref_tables)
     if kr is not None:
         parts.append(kr)
     if not parts:
