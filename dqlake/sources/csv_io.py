@@ -3,8 +3,9 @@
 Spark's CSV defaults lose data: the writer trims padding and the reader turns
 ``""`` into null. These helpers fix the options once:
 
-* every non-null field is quoted and an empty string is written as ``""``,
-  while null is an empty, unquoted field;
+* every field is quoted; an empty string is written as ``""`` and null as the
+  conventional null marker ``\\N`` (so a text value of exactly ``\\N`` reads
+  back as null);
 * quotes inside fields are escaped with a backslash (and backslashes too);
 * padding is never trimmed, and multi-line fields are read back whole.
 
@@ -22,7 +23,7 @@ WRITE_OPTIONS = {
     "quoteAll": "true",
     "escape": "\\",
     "escapeQuotes": "true",
-    "nullValue": None,
+    "nullValue": "\\N",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -33,7 +34,7 @@ READ_OPTIONS = {
     "header": "true",
     "escape": "\\",
     "multiLine": "true",
-    "nullValue": None,
+    "nullValue": "\\N",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
