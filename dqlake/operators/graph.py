@@ -67,6 +67,10 @@ def longest_from_sources(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
             raise CycleError("the graph has a directed cycle")
         best = best.unionByName(step).groupBy("node").agg(F.max("dist").alias("dist"))
         frontier = step
+    # In a DAG every node is reachable from a node without inflow; nodes that are not
+    # sit on or behind a cycle.
+    if not nodes.select("node").join(best, "node", "left_anti").isEmpty():
+        raise CycleError("the graph has a directed cycle")
     return nodes.select("node").join(best, "node", "left").select("node", F.coalesce("dist", F.lit(0)).cast("int").alias("dist"))
 
 
