@@ -76,7 +76,11 @@ def longest_from_sources(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
 
 def stages(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """depth, height and the left/right/justify/center stage of every node."""
-    e = links.select(F.col("source").alias("src"), F.col("target").alias("dst")).distinct()
+    spark = nodes.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Every relaxation round reads the nodes and links again: materialise them once.
+    nodes = nodes.select("node").checkpoint(eager=True)
+    e = links.select(F.col("source").alias("src"), F.col("target").alias("dst")).distinct().checkpoint(eager=True)
     depth = longest_from_sources(nodes, e).withColumnRenamed("dist", "depth")
     rev = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     height = longest_from_sources(nodes, rev).withColumnRenamed("dist", "height")
@@ -102,7 +106,8 @@ def stages(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def reachability(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """(src, dst) pairs with a directed path from src to dst, by repeated joins to a fixed point."""
     spark = edges.sparkSession
-    e = edges.select("src", "dst").distinct()
+    ensure_checkpoint_dir(spark)
+    e = edges.select("src", "dst").distinct().checkpoint(eager=True)
     reach = e
     n = reach.count()
     rounds = 0

@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dqlake.functions import text
+from dqlake.session import ensure_checkpoint_dir
 
 DETAILS_SCHEMA = (
     "max bigint, type string, x string, full_match boolean, dictionary string, "
@@ -139,6 +140,10 @@ def bind_rules(
         F.col("position").alias("matched_pos"),
     )
 
+    # The catalog holds one row per column of the given tables: its size is bounded
+    # by their schemas, so its derived tables are broadcast to the rule rows.
+    tabs = F.broadcast(tabs)
+    ccat = F.broadcast(ccat)
     r = rules.select(
         "rule_id", "table_name", "columns", "check_type", "check_details", "tags",
         "where_clause", "severity",
@@ -177,9 +182,9 @@ def bind_rules(
     )
 
     # Membership rules: resolve the referenced TABLE.COLUMN or dictionary.
-    ref_cat = ccat.select(
+    ref_cat = F.broadcast(ccat.select(
         F.col("tkey").alias("rtkey"), F.col("ckey").alias("rckey"), F.col("matched").alias("ref_column")
-    ).join(tabs.select(F.col("tkey").alias("rtkey"), F.col("actual_table").alias("ref_table")), "rtkey")
+    ).join(tabs.select(F.col("tkey").alias("rtkey"), F.col("actual_table").alias("ref_table")), "rtkey"))
     ref_tab = F.regexp_extract(F.col("d.column"), r"^(.*)\.([^.]*)$", 1)
     ref_col = F.regexp_extract(F.col("d.column"), r"^(.*)\.([^.]*)$", 2)
     r = r.join(
@@ -246,12 +251,16 @@ def bind_rules(
                        F.lit(" missing. Table has the following columns: "), quoted(F.col("all_columns"))))
         .when(F.col("status") == "invalid", F.col("invalid_reason"))
     )
-    return b.select(
+    out = b.select(
         "rule_id", "table_name", "check_type", "check_details", "tags", "where_clause", "severity",
         "actual_table", "bound", "columns", "status",
         F.when(F.col("status") == "missing_column", F.col("all_columns")).alias("table_columns"),
         "ref_key", message.alias("error_message"), "d",
     )
+    # Bound rules feed planning, counting and reporting: materialise them once in the
+    # shared checkpoint folder instead of re-deriving them for each use.
+    ensure_checkpoint_dir(spark)
+    return out.checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------------------
