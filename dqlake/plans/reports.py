@@ -56,6 +56,14 @@ def positioned(df: DataFrame, order: list, out_dir: str) -> DataFrame:
     return ranged.withColumn("position", off[F.col("__pid")] + F.row_number().over(w)).drop("__pid")
 
 
+ORDERED_REPORT_SQL = """
+WITH lr AS (SELECT run_id FROM rule_outcomes ORDER BY run_ts DESC, run_id DESC LIMIT 1)
+SELECT row_number() OVER (ORDER BY table_name, columns, rule_id, check_details, error_message NULLS FIRST) AS position,
+       rule_id, table_name, columns, check_type, required, valid, error_message
+FROM rule_outcomes WHERE run_id = (SELECT run_id FROM lr)
+"""
+
+
 def ordered_report(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
     """One run's results in report order with an explicit position."""
     ro = read_table(spark, base_dir, "rule_outcomes")
@@ -104,6 +112,25 @@ def _two_latest_runs(ro: DataFrame) -> DataFrame:
         .withColumn("k", F.row_number().over(w))
 
 
+COMPARE_RUNS_SQL = """
+WITH runs AS (SELECT run_id, row_number() OVER (ORDER BY run_ts DESC, run_id DESC) AS k
+              FROM (SELECT DISTINCT run_id, run_ts FROM rule_outcomes)),
+     r AS (SELECT o.*, CASE WHEN k = 1 THEN 'A' ELSE 'B' END AS side FROM rule_outcomes o JOIN runs USING (run_id) WHERE k <= 2),
+     s AS (SELECT table_name, columns, check_type, check_details,
+                  CASE WHEN bool_or(side = 'B' AND (error_message IS NOT NULL OR valid < required)) THEN 'fail'
+                       WHEN bool_or(side = 'B') THEN 'pass' ELSE 'absent' END AS before,
+                  CASE WHEN bool_or(side = 'A' AND (error_message IS NOT NULL OR valid < required)) THEN 'fail'
+                       WHEN bool_or(side = 'A') THEN 'pass' ELSE 'absent' END AS after,
+                  list_sort(coalesce(list(DISTINCT rule_id) FILTER (WHERE side = 'A'), [])) AS rule_ids
+           FROM r GROUP BY ALL)
+SELECT table_name, columns, check_type, check_details, before, after,
+       CASE WHEN before = 'fail' AND after = 'fail' THEN 'lasting' WHEN after = 'fail' THEN 'new'
+            WHEN before = 'fail' THEN 'resolved' ELSE 'ok' END AS status,
+       rule_ids, len(rule_ids) > 1 AS duplicate
+FROM s
+"""
+
+
 def compare_runs(spark: SparkSession, base_dir: str, before: int | None = None, after: int | None = None) -> DataFrame:
     """New, resolved and lasting failures between two runs, matching rules by what they check."""
     ro = read_table(spark, base_dir, "rule_outcomes")
@@ -134,6 +161,22 @@ def compare_runs(spark: SparkSession, base_dir: str, before: int | None = None,
                      (F.size("rule_ids") > 1).alias("duplicate"))
 
 
+TABLE_HEALTH_SCORECARD_SQL = """
+WITH d AS (SELECT DISTINCT * EXCLUDE (failed_rows_sample) FROM rule_outcomes),
+     lr AS (SELECT table_name, arg_max(run_id, (run_ts, run_id)) AS run_id FROM d GROUP BY 1),
+     l AS (SELECT d.* FROM d JOIN lr USING (table_name, run_id)),
+     pr AS (SELECT table_name, run_id, run_ts, rule_id, bool_or(error_message IS NOT NULL) AS fatal,
+                   bool_or(valid < required) AS failing FROM l GROUP BY ALL),
+     c AS (SELECT table_name, run_id, run_ts, count(*) AS rules, count(*) FILTER (WHERE fatal) AS fatal,
+                  count(*) FILTER (WHERE NOT fatal AND failing) AS failing FROM pr GROUP BY ALL),
+     rw AS (SELECT table_name, sum(required) AS rows_checked,
+                   sum(CASE WHEN error_message IS NULL THEN required - valid ELSE 0 END) AS rows_failed FROM l GROUP BY 1)
+SELECT table_name, run_id, run_ts, rules, fatal, failing, rules - fatal - failing AS passing,
+       (rules - fatal - failing) / rules AS pass_rate, rows_checked::BIGINT, rows_failed::BIGINT
+FROM c JOIN rw USING (table_name)
+"""
+
+
 def table_health_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each table scored on its latest saved run: passing, failing and fatal rules, rows failed."""
     ro = read_table(spark, base_dir, "rule_outcomes").drop("failed_rows_sample").distinct()
@@ -201,6 +244,20 @@ def rule_failure_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("day", "table_name", "checks", "failures", (F.col("failures") / F.col("checks")).alias("failure_rate"))
 
 
+PASS_RATE_ANOMALIES_SQL = """
+WITH h AS (SELECT DISTINCT * FROM check_history),
+     r AS (SELECT job_run_id, table_name, min(run_ts) AS run_ts,
+                  count(*) FILTER (WHERE success) / count(*) AS pass_rate FROM h GROUP BY 1, 2),
+     s AS (SELECT *, avg(pass_rate) OVER w AS baseline_mean, stddev_pop(pass_rate) OVER w AS baseline_sd,
+                  row_number() OVER (PARTITION BY table_name ORDER BY run_ts, job_run_id) - 1 AS earlier
+           FROM r WINDOW w AS (PARTITION BY table_name ORDER BY run_ts, job_run_id
+                               ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING))
+SELECT job_run_id, table_name, run_ts, pass_rate, baseline_mean, baseline_sd FROM s
+WHERE earlier >= 5 AND CASE WHEN baseline_sd = 0 THEN abs(pass_rate - baseline_mean) > 0
+                            ELSE abs(pass_rate - baseline_mean) > 3 * baseline_sd END
+"""
+
+
 def pass_rate_anomalies(spark: SparkSession, base_dir: str, window: int = 10, min_history: int = 5,
                         sigmas: float = 3.0) -> DataFrame:
     """Runs whose pass rate for a table departs from the previous ``window`` runs by more than ``sigmas``."""
