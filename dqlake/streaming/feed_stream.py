@@ -68,34 +68,40 @@ def read_latest_state(spark: SparkSession, state_dir: str) -> DataFrame:
     return FD.state_view(spark.read.parquet(_latest_version(spark, state_dir)))
 
 
-def hourly_counts_stream(stream: DataFrame, out_dir: str, checkpoint: str, lateness: str = "20 days") -> StreamingQuery:
-    """Distinct updates per event hour and status, with late rows still counted in their hour.
-
-    Redeliveries are dropped with a watermarked ``dropDuplicates`` on
-    (update_id, event time); the hourly counts are a watermarked streaming
-    aggregate in update mode, and each batch's changed groups are written
-    under its batch id. The final count of a group is the one from its latest
-    batch (``read_hourly_counts``).
+def hourly_counts_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Distinct updates per event hour and status, counting late rows however late they land.
+
+    Each batch reduces its valid rows to distinct (event hour, status,
+    update_id) triples, drops the triples earlier batches already counted
+    (an anti-join against their output, pruned to the event dates the batch
+    touches because that output is partitioned by event date), and writes
+    the new triples under its batch id with overwrite. The per-batch new
+    triples are the count increments; ``read_hourly_counts`` sums them.
+    Nothing is dropped for lateness, and a replayed batch rewrites exactly
+    its own increments.
     """
-    # Watermarks need TIMESTAMP; the event time is parsed in the session time zone and
-    # turned back into the same wall-clock hour below.
-    ev = stream.select("update_id", "status", F.when(F.col("updated_at").rlike(text.ISO_SECONDS_RE),
-                       F.try_to_timestamp(F.col("updated_at"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))).alias("event_ts")) \
-        .where(F.col("event_ts").isNotNull())
-    dedup = ev.withWatermark("event_ts", lateness).dropDuplicates(["update_id", "event_ts"])
-    counts = dedup.groupBy(F.window("event_ts", "1 hour").alias("w"), "status").agg(F.count(F.lit(1)).alias("updates"))
-    out = counts.select(F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "status", "updates")
+    spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        ev = batch.select("update_id", "status", text.parse_iso_seconds(F.col("updated_at")).alias("ts")) \
+            .where(F.col("ts").isNotNull())
+        triples = ev.select(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"), "status",
+                            "update_id").distinct().withColumn("event_date", F.to_date("hour_start"))
+        earlier = _earlier_batches(spark, out_dir, batch_id)
+        if earlier is not None:
+            seen = earlier.select("event_date", "hour_start", "status", "update_id")
+            triples = triples.join(seen, [triples["event_date"] == seen["event_date"],
+                                          triples["hour_start"] == seen["hour_start"],
+                                          triples["status"].eqNullSafe(seen["status"]),
+                                          triples["update_id"] == seen["update_id"]], "left_anti")
+        triples.write.mode("overwrite").partitionBy("event_date").parquet(f"{out_dir}/batch={batch_id}")
 
-    return (out.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = spark.read.parquet(out_dir)
-    return rows.groupBy("hour_start", "status").agg(F.max_by("updates", "batch").alias("updates")).select(
+    """Current hourly counts: the sum of every committed batch's increments."""
+    return spark.read.parquet(out_dir).groupBy("hour_start", "status").agg(F.count(F.lit(1)).alias("updates")).select(
         "hour_start", "status", F.col("updates").cast("bigint").alias("updates"))
 
 
@@ -130,8 +136,9 @@ def _earlier_batches(spark: SparkSession, out_dir: str, batch_id: int) -> DataFr
     if not fs.exists(root):
         return None
     paths = [st.getPath().toString() for st in fs.listStatus(root)
-             if st.getPath().getName().startswith("batch=") and int(st.getPath().getName()[6:]) < batch_id]
-    return spark.read.parquet(*paths) if paths else None
+             if st.getPath().getName().startswith("batch=") and int(st.getPath().getName()[6:]) < batch_id
+             and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return spark.read.option("basePath", out_dir).parquet(*paths) if paths else None
 
 
 def rule_counts_stream(stream: DataFrame, plan: list, dictionary_values: DataFrame | None, out_dir: str,
