@@ -355,5 +355,5 @@ def verification_publish(spark: SparkSession, base_dir: str, run_id: int = 1000,
     results = spark.read.parquet(paths["results"])
     publish_run(results, f"{out}/history", run_id, run_ts, db_name)
     return spark.read.parquet(f"{out}/history").where(F.col("job_run_id") == run_id).select(
-        "job_run_id", "run_ts", "db_name", "table_name", "specification", "kind", "check_name", "severity",
+        F.col("job_run_id").cast("bigint").alias("job_run_id"), "run_ts", "db_name", "table_name", "specification", "kind", "check_name", "severity",
         "error_message", "success")
