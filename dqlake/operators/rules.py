@@ -405,6 +405,15 @@ def keyed_counts(df: DataFrame, rules: list[BoundRule]) -> DataFrame:
     )
 
 
+def keyed_count_table(tables: dict[str, DataFrame], keyed: list[BoundRule]) -> DataFrame | None:
+    """(slot, key, n) for every keyed rule of every table: one keyed aggregate per table."""
+    out = None
+    for t in sorted({r.table for r in keyed}):
+        part = keyed_counts(tables[t], [r for r in keyed if r.table == t])
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def reference_values(
     tables: dict[str, DataFrame], dictionary_values: DataFrame | None, ref_keys: list[str]
 ) -> DataFrame | None:
@@ -444,21 +453,17 @@ def keyed_results(
     dictionary_values: DataFrame | None,
     keyed: list[BoundRule],
     ref_tables: dict[str, DataFrame] | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame | None:
     """required/valid of uniqueness and membership rules from per-key counts.
 
     ``ref_tables`` supplies referenced (parent) tables when they differ from
     the checked ones, for example when only the checked tables are sampled.
+    ``key_counts`` reuses a saved ``keyed_count_table`` instead of recounting.
     """
     if not keyed:
         return None
-    by_table: dict[str, list[BoundRule]] = {}
-    for r in keyed:
-        by_table.setdefault(r.table, []).append(r)
-    counts = None
-    for t, rs in by_table.items():
-        kc = keyed_counts(tables[t], rs)
-        counts = kc if counts is None else counts.unionByName(kc)
+    counts = key_counts if key_counts is not None else keyed_count_table(tables, keyed)
     slots = _slot_map(spark, keyed)
     kc = counts.join(F.broadcast(slots), "slot")  # slots: one row per rule, bounded by the rule set
     refs = reference_values(ref_tables or tables, dictionary_values,
@@ -480,6 +485,7 @@ def count_rules(
     dictionary_values: DataFrame | None,
     plan: list[BoundRule],
     ref_tables: dict[str, DataFrame] | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """(rule_id, columns, required, valid) for every planned rule; rules with no rows give 0."""
     parts = []
@@ -489,7 +495,8 @@ def count_rules(
             by_table.setdefault(r.table, []).append(r)
     for t, rs in by_table.items():
         parts.append(_row_level_counts(tables[t], rs))
-    kr = keyed_results(spark, tables, dictionary_values, [r for r in plan if r.check_type in KEYED], ref_tables)
+    kr = keyed_results(spark, tables, dictionary_values, [r for r in plan if r.check_type in KEYED], ref_tables,
+                       key_counts)
     if kr is not None:
         parts.append(kr)
     if not parts:
@@ -563,6 +570,7 @@ def failing_rule_slots(
     dictionary_values: DataFrame | None,
     plan: list[BoundRule],
     table: str,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """The table's rows with ``failed``: the slots of the planned rules each row fails.
 
@@ -582,7 +590,10 @@ def failing_rule_slots(
     out = df
     bad_keys = None
     if keyed:
-        kc = keyed_counts(df, keyed)
+        if key_counts is not None:
+            kc = key_counts.where(F.col("slot").isin([r.slot for r in keyed]))
+        else:
+            kc = keyed_counts(df, keyed)
         slots = _slot_map(spark, keyed)
         kc = kc.join(F.broadcast(slots), "slot")
         refs = reference_values(tables, dictionary_values, [r.ref_key for r in keyed if r.check_type == "in"])
@@ -613,6 +624,7 @@ def failed_rows_sample(
     results: DataFrame,
     k: int = 5,
     salt_buckets: int = 64,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Up to ``k`` failing rows per failed rule, as JSON text, smallest rows first.
 
@@ -628,7 +640,7 @@ def failed_rows_sample(
     for t in sorted({r.table for r in plan}):
         df = tables[t]
         cols = df.columns
-        fr = failing_rule_slots(spark, tables, dictionary_values, plan, t)
+        fr = failing_rule_slots(spark, tables, dictionary_values, plan, t, key_counts)
         order = [F.col(f"`{c}`").asc_nulls_first() for c in cols]
         js = F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]),
                        {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",

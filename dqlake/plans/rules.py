@@ -121,11 +121,17 @@ def run_rule_set(spark: SparkSession, base_dir: str, out_dir: str, sample_size:
     tables, rules, dictionary = _inputs(spark, base_dir)
     bound = R.bind_rules(spark, tables, rules, dictionary)
     plan = R.plan_rules(bound)
-    counts = R.count_rules(spark, tables, dictionary, plan)
+    # Key counts of uniqueness and membership rules feed both the counts and the
+    # failing-row samples: compute them once per run.
+    keyed = R.keyed_count_table(tables, [r for r in plan if r.check_type in R.KEYED])
+    if keyed is not None:
+        keyed.write.mode("overwrite").parquet(f"{out_dir}/key_counts")
+        keyed = spark.read.parquet(f"{out_dir}/key_counts")
+    counts = R.count_rules(spark, tables, dictionary, plan, key_counts=keyed)
     results_path = f"{out_dir}/counts"
     R.attach_counts(bound, counts).write.mode("overwrite").parquet(results_path)
     results = spark.read.parquet(results_path)
-    samples = R.failed_rows_sample(spark, tables, dictionary, plan, results, k=sample_size)
+    samples = R.failed_rows_sample(spark, tables, dictionary, plan, results, k=sample_size, key_counts=keyed)
     full = results.join(samples.select("rule_id", "columns", "sample"), ["rule_id", "columns"], "left").select(
         *results.columns,
         (F.size(F.coalesce("sample", F.array())) > 0).alias("has_sample"),
