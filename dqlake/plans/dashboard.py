@@ -39,6 +39,33 @@ def flow_nodes(links: DataFrame) -> DataFrame:
     return names.select("node", F.split_part(F.col("node"), F.lit(":"), F.lit(1)).alias("category"))
 
 
+_LATEST_JOBS = """
+     j AS (SELECT job_id, arg_max_null(department_id, etl_seq_no) AS d, arg_max_null(priority, etl_seq_no) AS p,
+                  arg_max_null(job_status_id, etl_seq_no) AS s FROM work_orders GROUP BY job_id)"""
+
+_STAGES = """
+     nodes AS (SELECT source AS node FROM links UNION SELECT target FROM links),
+     dep(node, d) AS (SELECT node, 0 FROM nodes WHERE node NOT IN (SELECT target FROM links)
+                      UNION ALL SELECT l.target, dep.d + 1 FROM dep JOIN links l ON l.source = dep.node),
+     hei(node, h) AS (SELECT node, 0 FROM nodes WHERE node NOT IN (SELECT source FROM links)
+                      UNION ALL SELECT l.source, hei.h + 1 FROM hei JOIN links l ON l.target = hei.node),
+     depth AS (SELECT node, max(d) AS depth FROM dep GROUP BY 1),
+     height AS (SELECT node, max(h) AS height FROM hei GROUP BY 1)"""
+
+DASHBOARD_FLOW_SQL = "WITH RECURSIVE" + _LATEST_JOBS + """,
+     lk AS (SELECT 'department:' || coalesce(d, '(null)') AS source, 'priority:' || coalesce(p, '(null)') AS target FROM j
+            UNION ALL SELECT 'priority:' || coalesce(p, '(null)'), 'status:' || coalesce(s, '(null)') FROM j),
+     links AS (SELECT source, target, count(*) AS value FROM lk GROUP BY ALL),""" + _STAGES + """,
+     fin AS (SELECT target AS node, sum(value) AS v FROM links GROUP BY 1),
+     fout AS (SELECT source AS node, sum(value) AS v FROM links GROUP BY 1)
+SELECT n.node, split_part(n.node, ':', 1) AS category,
+       greatest(coalesce(fin.v, 0), coalesce(fout.v, 0))::BIGINT AS value,
+       depth::INTEGER, height::INTEGER, depth::INTEGER AS stage
+FROM nodes n JOIN depth USING (node) JOIN height USING (node)
+     LEFT JOIN fin USING (node) LEFT JOIN fout USING (node)
+"""
+
+
 def dashboard_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nodes of the department -> priority -> status flow with totals and stages; writes the chart JSON."""
     jobs = latest_jobs(read_table(spark, base_dir, "work_orders"))
@@ -57,6 +84,20 @@ def dashboard_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     return res
 
 
+FLOW_STAGES_SQL = "WITH RECURSIVE" + _LATEST_JOBS + """,
+     lk AS (SELECT 'department:' || coalesce(d, '(null)') AS source,
+                   CASE WHEN p IS NULL THEN 'status:' || coalesce(s, '(null)') ELSE 'priority:' || p END AS target FROM j
+            UNION ALL SELECT 'priority:' || p, 'status:' || coalesce(s, '(null)') FROM j WHERE p IS NOT NULL),
+     links AS (SELECT DISTINCT source, target FROM lk),""" + _STAGES + """,
+     big AS (SELECT max(depth) AS dmax FROM depth),
+     mt AS (SELECT l.source AS node, min(depth.depth) AS min_t FROM links l JOIN depth ON depth.node = l.target GROUP BY 1)
+SELECT n.node, depth::INTEGER, height::INTEGER, depth::INTEGER AS "left", (dmax - height)::INTEGER AS "right",
+       (CASE WHEN n.node IN (SELECT source FROM links) THEN depth ELSE dmax END)::INTEGER AS justify,
+       (CASE WHEN n.node IN (SELECT target FROM links) THEN depth WHEN min_t IS NOT NULL THEN min_t - 1 ELSE 0 END)::INTEGER AS center
+FROM nodes n JOIN depth USING (node) JOIN height USING (node) LEFT JOIN mt USING (node), big
+"""
+
+
 def flow_stages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stages of every flow node under left, right, justify and center alignment."""
     jobs = latest_jobs(read_table(spark, base_dir, "work_orders"))
@@ -72,6 +113,21 @@ def status_transitions(wo: DataFrame) -> DataFrame:
     return t.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).select("src", "dst").distinct()
 
 
+FLOW_CYCLE_CHECK_SQL = """
+WITH RECURSIVE v AS (SELECT DISTINCT * FROM work_orders WHERE version_number IS NOT NULL),
+     t AS (SELECT lag(job_status_id) OVER (PARTITION BY job_id ORDER BY version_number, etl_seq_no) AS src,
+                  job_status_id AS dst FROM v),
+     e AS (SELECT DISTINCT src, dst FROM t WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst),
+     r(src, dst) AS (SELECT src, dst FROM e UNION SELECT r.src, e.dst FROM r JOIN e ON r.dst = e.src),
+     m AS (SELECT a.src AS node, a.dst AS other FROM r a JOIN r b ON a.src = b.dst AND a.dst = b.src),
+     c AS (SELECT node, min(other) AS component, count(DISTINCT other) AS size FROM m
+           WHERE node IN (SELECT node FROM m WHERE node = other) GROUP BY node),
+     k AS (SELECT c1.component, count(*) AS links FROM e JOIN c c1 ON e.src = c1.node JOIN c c2 ON e.dst = c2.node
+           WHERE c1.component = c2.component GROUP BY 1)
+SELECT c.node AS status, c.component, c.size::INTEGER, coalesce(k.links, 0) AS links FROM c LEFT JOIN k USING (component)
+"""
+
+
 def flow_cycle_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statuses on a directed cycle of the job-status transition graph, with their component."""
     sc = G.strongly_connected(status_transitions(read_table(spark, base_dir, "work_orders")))
