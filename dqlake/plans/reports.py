@@ -43,7 +43,7 @@ def positioned(df: DataFrame, order: list, out_dir: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{out_dir}/ranged"
-    df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id()).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id()).write.parquet(path)
     ranged = spark.read.parquet(path)
     sizes = sorted((r["__pid"], r["n"]) for r in ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, acc = {}, 0

@@ -125,11 +125,11 @@ def run_rule_set(spark: SparkSession, base_dir: str, out_dir: str, sample_size:
     # failing-row samples: compute them once per run.
     keyed = R.keyed_count_table(tables, [r for r in plan if r.check_type in R.KEYED])
     if keyed is not None:
-        keyed.write.mode("overwrite").parquet(f"{out_dir}/key_counts")
+        keyed.write.parquet(f"{out_dir}/key_counts")
         keyed = spark.read.parquet(f"{out_dir}/key_counts")
     counts = R.count_rules(spark, tables, dictionary, plan, key_counts=keyed)
     results_path = f"{out_dir}/counts"
-    R.attach_counts(bound, counts).write.mode("overwrite").parquet(results_path)
+    R.attach_counts(bound, counts).write.parquet(results_path)
     results = spark.read.parquet(results_path)
     samples = R.failed_rows_sample(spark, tables, dictionary, plan, results, k=sample_size, key_counts=keyed)
     full = results.join(samples.select("rule_id", "columns", "sample"), ["rule_id", "columns"], "left").select(
@@ -138,7 +138,7 @@ def run_rule_set(spark: SparkSession, base_dir: str, out_dir: str, sample_size:
         F.col("sample").alias("failed_rows_sample"),
     )
     full_path = f"{out_dir}/results"
-    full.write.mode("overwrite").parquet(full_path)
+    full.write.parquet(full_path)
     fatal_path = f"{out_dir}/fatal"
     fatal = spark.read.parquet(full_path).where(F.col("error_message").isNotNull()).select(
         "rule_id", F.col("table_name").alias("table"), "columns", F.col("check_type").alias("check"),

@@ -60,7 +60,7 @@ def _flatten(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_log(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
+def write_log(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write a result log as CSV with header; arrays and structs become JSON text."""
     _flatten(df).write.mode(mode).options(**_opts(WRITE_OPTIONS, sep=sep)).csv(path)
 
@@ -94,7 +94,7 @@ def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None
 
 def write_name_list(df: DataFrame, column: str, path: str) -> None:
     """Names one per line, without a header."""
-    df.select(F.col(column).cast("string").alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    df.select(F.col(column).cast("string").alias("value")).coalesce(1).write.text(path)
 
 
 def read_name_list(spark: SparkSession, path: str) -> DataFrame:

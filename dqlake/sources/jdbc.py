@@ -30,7 +30,7 @@ def jdbc_snapshot(
             upperBound=str(bounds["HI"]) if bounds["HI"] is not None else "1",
             numPartitions=partitions, properties=properties,
         )
-        reader.write.mode("overwrite").parquet(f"{dest}/{table}")
+        reader.write.parquet(f"{dest}/{table}")
         written = spark.read.parquet(f"{dest}/{table}").count()
         rows.append((table, int(bounds["N"]), written))
     return spark.createDataFrame(rows, "table_name string, source_rows bigint, written_rows bigint").select(
