@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dqlake.sources.paths import relative_path
+
 WRITE_OPTIONS = {
     "header": "true",
     "quoteAll": "true",
@@ -118,11 +120,7 @@ def csv_tree_scan(
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(root)
-    df = df.withColumn("__path", F.col("_metadata.file_path"))
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.url_decode(F.regexp_replace(F.col("__path"), r"\+", "%2B")), r"^file:(//)?", "")
-    rel = F.substring_index(rel, prefix if not prefix.startswith("file:") else prefix[5:], -1)
-    df = df.withColumn("source_file", rel).drop("__path")
+    df = df.withColumn("source_file", relative_path(F.col("_metadata.file_path"), root))
     for pat in exclude or []:
         df = df.where(~F.col("source_file").like(pat.replace("*", "%")))
     return df

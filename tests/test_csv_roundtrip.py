@@ -22,3 +22,15 @@ def test_roundtrip(spark, sep):
     csv_io.write_log(df, path, sep=sep)
     back = csv_io.read_log(spark, path, df.schema, sep=sep)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_csv_tree_scan_reads_nested_files_and_excludes(spark):
+    root = tempfile.mkdtemp(prefix="dqlake-tree-")
+    import os
+    for rel, body in [("a/2024/01/x.csv", 'k,v\n"1","one"\n'), ("a/2024/02/y", 'k,v\n"2",""\n'), ("b/skip.csv", 'k,v\n"3","no"\n')]:
+        os.makedirs(os.path.dirname(f"{root}/{rel}"), exist_ok=True)
+        with open(f"{root}/{rel}", "w") as fh:
+            fh.write(body)
+    df = csv_io.csv_tree_scan(spark, root, "k string, v string", exclude=["b/*"])
+    got = sorted((r["source_file"], r["k"], r["v"]) for r in df.collect())
+    assert got == [("a/2024/01/x.csv", "1", "one"), ("a/2024/02/y", "2", "")]
