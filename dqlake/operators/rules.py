@@ -642,15 +642,17 @@ def failed_rows_sample(
         cols = df.columns
         fr = failing_rule_slots(spark, tables, dictionary_values, plan, t, key_counts)
         order = [F.col(f"`{c}`").asc_nulls_first() for c in cols]
-        js = F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]),
-                       {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-                        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "ignoreNullFields": "false"})
-        ex = fr.where(F.size("failed") > 0).select(*[F.col(f"`{c}`") for c in cols], F.explode("failed").alias("slot"), js.alias("row_json"))
-        ex = ex.withColumn("salt", F.pmod(F.xxhash64("row_json"), F.lit(salt_buckets)))
+        ex = fr.where(F.size("failed") > 0).select(*[F.col(f"`{c}`") for c in cols], F.explode("failed").alias("slot"))
+        ex = ex.withColumn("salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.lit(salt_buckets)))
         w1 = Window.partitionBy("slot", "salt").orderBy(*order)
-        stage1 = ex.withColumn("rn", F.row_number().over(w1)).where(F.col("rn") <= k).drop("rn")
+        stage1 = ex.withColumn("rn", F.row_number().over(w1)).where(F.col("rn") <= k).drop("rn", "salt")
         w2 = Window.partitionBy("slot").orderBy(*order)
         stage2 = stage1.withColumn("rn", F.row_number().over(w2)).where(F.col("rn") <= k)
+        # JSON text only for the rows kept.
+        js = F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]),
+                       {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+                        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "ignoreNullFields": "false"})
+        stage2 = stage2.withColumn("row_json", js)
         parts.append(stage2.select("slot", "rn", "row_json"))
     if not parts:
         return spark.createDataFrame([], "rule_id bigint, columns string, failing bigint, sample array<string>")
