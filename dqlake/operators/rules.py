@@ -616,6 +616,59 @@ def failing_rule_slots(
     return out.select(*keep, failed.alias("failed"))
 
 
+def _order_keys(schema: T.StructType) -> tuple[list[Column], list[str]]:
+    """Columns whose plain ascending order (pandas or Spark) equals Spark's order of ``schema``
+    (ascending, nulls first, NaN after every number): a null flag per column, a NaN
+    flag for floating columns, and the value with nulls filled."""
+    keys, names = [], []
+    for i, f in enumerate(schema.fields):
+        c = F.col(f"`{f.name}`")
+        keys.append(c.isNotNull().cast("int").alias(f"__k{i}n"))
+        names.append(f"__k{i}n")
+        if isinstance(f.dataType, T.StringType):
+            v = F.coalesce(c, F.lit(""))
+        elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            keys.append(F.coalesce(F.isnan(c), F.lit(False)).cast("int").alias(f"__k{i}x"))
+            names.append(f"__k{i}x")
+            v = F.when(F.isnan(c) | c.isNull(), F.lit(0.0)).otherwise(c).cast("double")
+        elif isinstance(f.dataType, T.DecimalType):
+            v = F.coalesce(c, F.lit(0).cast(f.dataType))
+        elif isinstance(f.dataType, _NUM_TYPES + (T.BooleanType,)):
+            v = F.coalesce(c.cast("long"), F.lit(0))
+        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+            v = F.coalesce(F.date_format(c, "yyyyMMddHHmmssSSSSSS"), F.lit(""))
+        else:
+            v = F.coalesce(F.hex(c.cast("binary")) if isinstance(f.dataType, T.BinaryType) else c.cast("string"), F.lit(""))
+        keys.append(v.alias(f"__k{i}v"))
+        names.append(f"__k{i}v")
+    return keys, names
+
+
+def local_top_k(rows: DataFrame, schema: T.StructType, k: int) -> DataFrame:
+    """Keep, within each input partition, the ``k`` smallest rows of each slot (no shuffle).
+
+    Rows stream through Arrow batches; a running top-k per slot bounds the
+    memory of each task. The exact per-slot top-k is then taken over these
+    few survivors.
+    """
+    keys, names = _order_keys(schema)
+    keyed = rows.select("*", *keys)
+    out_schema = keyed.schema
+    sort_cols = ["slot", *names]
+
+    def top(batches):
+        import pandas as pd
+
+        keep = None
+        for pdf in batches:
+            cur = pdf if keep is None else pd.concat([keep, pdf], ignore_index=True)
+            keep = cur.sort_values(sort_cols, kind="mergesort").groupby("slot", sort=False).head(k)
+        if keep is not None and len(keep):
+            yield keep
+
+    return keyed.mapInPandas(top, out_schema).drop(*names)
+
+
 def failed_rows_sample(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -643,6 +696,7 @@ def failed_rows_sample(
         fr = failing_rule_slots(spark, tables, dictionary_values, plan, t, key_counts)
         order = [F.col(f"`{c}`").asc_nulls_first() for c in cols]
         ex = fr.where(F.size("failed") > 0).select(*[F.col(f"`{c}`") for c in cols], F.explode("failed").alias("slot"))
+        ex = local_top_k(ex, df.schema, k)
         ex = ex.withColumn("salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.lit(salt_buckets)))
         w1 = Window.partitionBy("slot", "salt").orderBy(*order)
         stage1 = ex.withColumn("rn", F.row_number().over(w1)).where(F.col("rn") <= k).drop("rn", "salt")

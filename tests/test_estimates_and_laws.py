@@ -143,3 +143,31 @@ def test_publish_replaces_a_run(spark, data_root, tmp_path):
     hist = spark.read.parquet(path)
     n = results.count()
     assert hist.where("job_run_id = 7").count() == n and hist.where("job_run_id = 8").count() == n
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_samples_are_the_smallest_failing_rows(spark, data_root, folder):
+    from pyspark.sql import Window
+
+    from dqlake.operators import rules as R
+    base = f"{data_root}/{folder}"
+    tables = {t: read_table(spark, base, t) for t in ["work_orders", "assets", "defects", "delivery_updates"]}
+    dictionary = read_table(spark, base, "dictionary_values")
+    bound = R.bind_rules(spark, tables, read_table(spark, base, "dq_rules"), dictionary)
+    plan = R.plan_rules(bound)
+    results = R.attach_counts(bound, R.count_rules(spark, tables, dictionary, plan))
+    got = {(r["rule_id"], r["columns"]): [json.loads(x) for x in r["sample"]]
+           for r in R.failed_rows_sample(spark, tables, dictionary, plan, results).collect()}
+    slots = {r.slot: (r.rule_id, r.columns) for r in plan}
+    for t, df in tables.items():
+        flagged = R.failing_rule_slots(spark, tables, dictionary, plan, t)
+        ex = flagged.select(*df.columns, F.explode("failed").alias("slot"))
+        w = Window.partitionBy("slot").orderBy(*[F.col(c).asc_nulls_first() for c in df.columns])
+        top = ex.withColumn("rn", F.row_number().over(w)).where("rn <= 5").select(
+            "slot", "rn", F.to_json(F.struct(*df.columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+                                                            "ignoreNullFields": "false"}).alias("j"))
+        expected = {}
+        for r in top.collect():
+            expected.setdefault(slots[r["slot"]], []).append((r["rn"], json.loads(r["j"])))
+        for key, rows_ in expected.items():
+            assert got[key] == [j for _, j in sorted(rows_, key=lambda x: x[0])], key
