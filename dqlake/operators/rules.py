@@ -678,6 +678,7 @@ def failed_rows_sample(
     k: int = 5,
     salt_buckets: int = 64,
     key_counts: DataFrame | None = None,
+    local_top_k_above: int = 1_000_000,
 ) -> DataFrame:
     """Up to ``k`` failing rows per failed rule, as JSON text, smallest rows first.
 
@@ -689,6 +690,13 @@ def failed_rows_sample(
     failed_keys = results.where((F.col("status") == "ok") & (F.col("valid") < F.col("required"))).select(
         "rule_id", "columns", (F.col("required") - F.col("valid")).alias("failing")
     )
+    # Failing rows per table, from the rule-level results (one row per rule): tables with
+    # many failing rows keep a per-task top-k before the shuffle; small ones go straight
+    # to the windows.
+    failing_by_rule = {(r["rule_id"], r["columns"]): r["failing"] for r in failed_keys.collect()}
+    failing_by_table: dict[str, int] = {}
+    for r in plan:
+        failing_by_table[r.table] = failing_by_table.get(r.table, 0) + failing_by_rule.get((r.rule_id, r.columns), 0)
     parts = []
     for t in sorted({r.table for r in plan}):
         df = tables[t]
@@ -696,7 +704,8 @@ def failed_rows_sample(
         fr = failing_rule_slots(spark, tables, dictionary_values, plan, t, key_counts)
         order = [F.col(f"`{c}`").asc_nulls_first() for c in cols]
         ex = fr.where(F.size("failed") > 0).select(*[F.col(f"`{c}`") for c in cols], F.explode("failed").alias("slot"))
-        ex = local_top_k(ex, df.schema, k)
+        if failing_by_table.get(t, 0) > local_top_k_above:
+            ex = local_top_k(ex, df.schema, k)
         ex = ex.withColumn("salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.lit(salt_buckets)))
         w1 = Window.partitionBy("slot", "salt").orderBy(*order)
         stage1 = ex.withColumn("rn", F.row_number().over(w1)).where(F.col("rn") <= k).drop("rn", "salt")

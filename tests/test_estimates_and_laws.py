@@ -157,7 +157,10 @@ def test_samples_are_the_smallest_failing_rows(spark, data_root, folder):
     plan = R.plan_rules(bound)
     results = R.attach_counts(bound, R.count_rules(spark, tables, dictionary, plan))
     got = {(r["rule_id"], r["columns"]): [json.loads(x) for x in r["sample"]]
-           for r in R.failed_rows_sample(spark, tables, dictionary, plan, results).collect()}
+           for r in R.failed_rows_sample(spark, tables, dictionary, plan, results, local_top_k_above=0).collect()}
+    plain = {(r["rule_id"], r["columns"]): [json.loads(x) for x in r["sample"]]
+             for r in R.failed_rows_sample(spark, tables, dictionary, plan, results).collect()}
+    assert got == plain
     slots = {r.slot: (r.rule_id, r.columns) for r in plan}
     for t, df in tables.items():
         flagged = R.failing_rule_slots(spark, tables, dictionary, plan, t)
