@@ -669,6 +669,39 @@ def local_top_k(rows: DataFrame, schema: T.StructType, k: int) -> DataFrame:
     return keyed.mapInPandas(top, out_schema).drop(*names)
 
 
+def counts_by(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    dictionary_values: DataFrame | None,
+    plan: list[BoundRule],
+    table: str,
+    group: Column,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """(group, rule_id, columns, required, valid) of the table's planned rules per value of ``group``.
+
+    Rows carry their failed slots (``failing_rule_slots``), so uniqueness
+    is judged over the whole table and attributed to each row's group; one
+    aggregate grouped by ``group`` then counts every rule of the table.
+    """
+    rules = [r for r in plan if r.table == table]
+    if not rules:
+        return spark.createDataFrame([], "grp string, rule_id bigint, columns string, required bigint, valid bigint")
+    df = tables[table]
+    flagged = failing_rule_slots(spark, tables, dictionary_values, plan, table, key_counts)
+    aggs, structs = [], []
+    for i, r in enumerate(rules):
+        if r.check_type in ROW_LEVEL:
+            applies, _ = rule_condition(r, df.schema)
+        else:
+            applies, _ = _key(r)
+        failed = F.array_contains("failed", F.lit(r.slot))
+        aggs += [F.count_if(applies).alias(f"q{i}"), F.count_if(applies & ~failed).alias(f"v{i}")]
+        structs.append(F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"), F.lit(r.columns).alias("columns"),
+                                F.col(f"q{i}").alias("required"), F.col(f"v{i}").alias("valid")))
+    return flagged.groupBy(group.alias("grp")).agg(*aggs).select("grp", F.inline(F.array(*structs)))
+
+
 def failed_rows_sample(
     spark: SparkSession,
     tables: dict[str, DataFrame],

@@ -164,6 +164,38 @@ def failed_rows_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.failed_rows_sample(spark, tables, dictionary, plan, results)
 
 
+# Load or event time of each data table, by which rule counts are split per month.
+TIME_COLUMNS = {"work_orders": "etl_load_ts", "defects": "raised_ts", "delivery_updates": "landed_ts"}
+
+
+def rule_run_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule counts per month of each table's load or event time, to see when a rule started failing.
+
+    Covers the runnable rules of tables with a time column; rows without a
+    time fall in a null month, so the months of a rule add up to its
+    ``rule_run`` counts. Uniqueness is judged over the whole table.
+    """
+    tables, rules, dictionary = _inputs(spark, base_dir)
+    bound = R.bind_rules(spark, tables, rules, dictionary)
+    plan = [r for r in R.plan_rules(bound) if r.table in TIME_COLUMNS]
+    out = run_dir(spark, "rule_run_by_month")
+    keyed = R.keyed_count_table(tables, [r for r in plan if r.check_type in R.KEYED])
+    if keyed is not None:
+        keyed.write.parquet(f"{out}/key_counts")
+        keyed = spark.read.parquet(f"{out}/key_counts")
+    parts = []
+    for t in sorted({r.table for r in plan}):
+        month = F.trunc(F.col(TIME_COLUMNS[t]).cast("date"), "month")
+        parts.append(R.counts_by(spark, tables, dictionary, plan, t, month, keyed).select(
+            "rule_id", F.lit(t).alias("table"), "columns", F.col("grp").alias("month"), "required", "valid"))
+    res = parts[0]
+    for p in parts[1:]:
+        res = res.unionByName(p)
+    names = bound.select("rule_id", "columns", "table_name").distinct()
+    return res.join(names, ["rule_id", "columns"]).select(
+        "rule_id", "table_name", "columns", "month", "required", "valid")
+
+
 def orphan_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Values that break each referential rule, with how many rows hold them."""
     tables, rules, dictionary = _inputs(spark, base_dir)

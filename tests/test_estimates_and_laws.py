@@ -174,3 +174,14 @@ def test_samples_are_the_smallest_failing_rows(spark, data_root, folder):
             expected.setdefault(slots[r["slot"]], []).append((r["rn"], json.loads(r["j"])))
         for key, rows_ in expected.items():
             assert got[key] == [j for _, j in sorted(rows_, key=lambda x: x[0])], key
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rule_counts_by_month_add_up(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    by_month = rules.rule_run_by_month(spark, base).groupBy("rule_id", "columns").agg(
+        F.sum("required").alias("required"), F.sum("valid").alias("valid"))
+    monthly = {(r["rule_id"], r["columns"]): (r["required"], r["valid"]) for r in by_month.collect()}
+    whole = {(r["rule_id"], r["columns"]): (r["required"], r["valid"])
+             for r in rules.rule_run(spark, base).where("error_message IS NULL AND lower(table_name) <> 'assets'").collect()}
+    assert monthly == whole
