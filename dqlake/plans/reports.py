@@ -281,11 +281,13 @@ def pass_rate_anomalies(spark: SparkSession, base_dir: str, window: int = 10, mi
 HISTORY_POOLS = ["db_name", "table_name", "specification", "kind", "check_name", "severity", "error_message"]
 
 
-def generate_history(history: DataFrame, runs: int = 8, rows_per_run: int = 100, seed: int = 42) -> DataFrame:
+def generate_history(history: DataFrame, runs: int = 8, rows_per_run: int = 100, seed: int = 42,
+                     work_dir: str | None = None) -> DataFrame:
     """A synthetic verification history drawn from the value pools of ``history``.
 
     Pools are indexed tables (pool, idx, value) of each column's distinct
-    non-null values in binary order; each generated row draws an index per
+    non-null values in binary order, numbered with range partitioning (no
+    pool is ranked in a single task); each generated row draws an index per
     field from a hash of (seed, row number, field), then joins the pools on
     (pool, idx). Identical parameters give identical rows on any partitioning.
     """
@@ -294,9 +296,10 @@ def generate_history(history: DataFrame, runs: int = 8, rows_per_run: int = 100,
     for c in HISTORY_POOLS:
         p = history.where(F.col(c).isNotNull()).select(F.lit(c).alias("pool"), F.col(c).cast("string").alias("value")).distinct()
         pools = p if pools is None else pools.unionByName(p)
-    w = Window.partitionBy("pool").orderBy("value")
-    pools = pools.withColumn("idx", (F.row_number().over(w) - 1).cast("bigint"))
-    sizes = pools.groupBy("pool").agg(F.count(F.lit(1)).alias("size"))
+    numbered = positioned(pools, [F.col("pool").asc(), F.col("value").asc()], work_dir or run_dir(spark, "history_pools"))
+    first = numbered.groupBy("pool").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("size"))
+    pools = numbered.join(first, "pool").select("pool", "value", (F.col("position") - F.col("first")).alias("idx"))
+    sizes = first.select("pool", "size")
     base_ts = history.agg(F.max("run_ts").alias("t0"))
     n = runs * rows_per_run
     rows = spark.range(n).select(
@@ -318,8 +321,8 @@ def generate_history(history: DataFrame, runs: int = 8, rows_per_run: int = 100,
 
 def synthetic_history(spark: SparkSession, base_dir: str, runs: int = 8, rows_per_run: int = 100, seed: int = 42) -> DataFrame:
     """A repeatable synthetic verification history, also written as CSV with header."""
-    out = generate_history(read_table(spark, base_dir, "check_history"), runs, rows_per_run, seed)
     path = run_dir(spark, "synthetic_history")
+    out = generate_history(read_table(spark, base_dir, "check_history"), runs, rows_per_run, seed, f"{path}/pools")
     out.write.parquet(f"{path}/parquet")
     saved = spark.read.parquet(f"{path}/parquet")
     csv_io.write_report_csv(saved, f"{path}/csv")
