@@ -109,24 +109,32 @@ DEDUP_COLUMNS = ["update_id", "order_ref", "status", "quantity", "updated_at", "
 
 
 def dedup_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Emit each update once, at its first arrival (landed_ts, file_path, line_no).
+    """Emit each update once, at its first arrival (landed_ts, then file_path, then line_no).
 
-    A batch keeps the first arrival of each id within the batch and drops
-    ids already emitted by earlier batches (the output table is the memory
-    of seen ids); its rows go to ``out_dir/batch=<id>`` with overwrite.
+    A stateful operator keyed by update_id remembers, in the checkpointed
+    state store, which ids were already emitted; the first batch holding an
+    id emits its earliest row and later batches drop the id. Output goes to a
+    Parquet file sink, whose commit log makes appends exactly-once across
+    restarts.
     """
-    spark = stream.sparkSession
+    schema = stream.select(*DEDUP_COLUMNS).schema
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("update_id").agg(
-            F.min_by(F.struct(*DEDUP_COLUMNS), F.struct("landed_ts", "file_path", "line_no")).alias("r")
-        ).select("r.*")
-        earlier = _earlier_batches(spark, out_dir, batch_id)
-        if earlier is not None:
-            first = first.join(earlier.select("update_id"), "update_id", "left_anti")
-        first.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+    def first_arrival(key, batches, state):
+        import pandas as pd
 
-    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        rows = pd.concat(list(batches), ignore_index=True)
+        if state.exists or rows.empty:
+            return
+        state.update((True,))
+        first = rows.sort_values(["landed_ts", "file_path", "line_no"], kind="mergesort").head(1)
+        yield first[DEDUP_COLUMNS]
+
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    out = stream.select(*DEDUP_COLUMNS, "line_no").groupBy("update_id").applyInPandasWithState(
+        first_arrival, schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
+    return (out.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start())
 
 
 def _earlier_batches(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
