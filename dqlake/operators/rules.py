@@ -32,7 +32,7 @@ import json
 import re
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import AnalysisException, IllegalArgumentException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,12 +80,7 @@ def _validate_texts(spark: SparkSession, tables: dict[str, DataFrame], candidate
         if reason is None and r["check_type"] == "compliance" and df is not None:
             reason = _predicate_error(df, r["predicate"], "predicate")
         if reason is None and r["check_type"] == "custom" and r["dtype"] == "regex":
-            try:
-                re.compile(r["x"] or "")
-                if r["x"] is None:
-                    reason = "missing regular expression"
-            except re.error as e:
-                reason = f"invalid regular expression {r['x']!r}: {e}"
+            reason = _regex_error(spark, r["x"])
         if reason is None and r["check_type"] == "custom" and r["dtype"] not in ("like", "regex"):
             reason = f"unknown custom check type {r['dtype']!r}"
         if reason is None and r["check_type"] == "custom" and r["x"] is None:
@@ -97,6 +92,29 @@ def _validate_texts(spark: SparkSession, tables: dict[str, DataFrame], candidate
     return spark.createDataFrame(bad, "rule_id bigint, invalid_reason string")
 
 
+def _regex_error(spark: SparkSession, pattern: str | None) -> str | None:
+    """Why ``pattern`` cannot run as a Spark ``rlike`` pattern (a Java regex), or None.
+
+    Spark compiles patterns with java.util.regex, so that compiler decides;
+    Python's ``re`` is the fallback where the JVM is not reachable.
+    """
+    if pattern is None:
+        return "missing regular expression"
+    try:
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(pattern)
+        return None
+    except IllegalArgumentException as e:  # Java's PatternSyntaxException, as PySpark raises it
+        first = str(e).strip().splitlines()[0] if str(e).strip() else "syntax error"
+        return f"invalid regular expression {pattern!r}: {first}"
+    except Exception:  # the JVM gateway is not reachable from this session
+        pass
+    try:
+        re.compile(pattern)
+    except re.error as e:
+        return f"invalid regular expression {pattern!r}: {e}"
+    return None
+
+
 def _predicate_error(df: DataFrame, predicate: str | None, what: str) -> str | None:
     if predicate is None or not predicate.strip():
         return f"empty {what}"

@@ -116,3 +116,10 @@ def test_failed_rows_sample_takes_smallest_rows(spark):
     assert '"asset_id":4' in samples[1]["sample"][0]
     assert samples[6]["failing"] == 2
     assert ['"asset_id":2' in s for s in samples[6]["sample"]] == [True, False]
+
+
+def test_regex_validity_follows_spark(spark):
+    assert R._regex_error(spark, "[A-Z][0-9]{3}") is None
+    assert R._regex_error(spark, "([a-z") is not None
+    # Python-only named-group syntax: Spark's Java regex engine rejects it.
+    assert R._regex_error(spark, "(?P<code>[A-Z]+)") is not None
