@@ -45,6 +45,7 @@ DETAILS_SCHEMA = (
     "column string, `values` array<string>, kind string, predicate string"
 )
 
+DATA_KINDS = ("integer", "fraction", "boolean", "timestamp")
 ROW_LEVEL = ("complete", "length", "custom", "non_negative", "contained_in", "data_type", "compliance")
 KEYED = ("unique", "in")
 
@@ -85,6 +86,10 @@ def _validate_texts(spark: SparkSession, tables: dict[str, DataFrame], candidate
             reason = f"unknown custom check type {r['dtype']!r}"
         if reason is None and r["check_type"] == "custom" and r["x"] is None:
             reason = "missing pattern"
+        if reason is None and r["check_type"] == "data_type" and (r["kind"] or "").lower() not in DATA_KINDS:
+            reason = f"unknown data type kind {r['kind']!r}"
+        if reason is None and r["check_type"] == "length" and (r["max_len"] is None or r["max_len"] < 0):
+            reason = "length rule without a non-negative max"
         if reason is None and r["check_type"] not in ROW_LEVEL + KEYED:
             reason = f"unknown check type {r['check_type']!r}"
         if reason is not None:
@@ -222,11 +227,12 @@ def bind_rules(
     # Expression validity is decided by Spark's parser on the driver (metadata only).
     candidates = r.where(
         F.col("actual_table").isNotNull()
-        & (F.col("where_clause").isNotNull() | F.col("check_type").isin("compliance", "custom")
+        & (F.col("where_clause").isNotNull() | F.col("check_type").isin("compliance", "custom", "data_type", "length")
            | ~F.col("check_type").isin(*(ROW_LEVEL + KEYED)))
     ).select(
         "rule_id", "actual_table", "check_type", "where_clause",
         F.col("d.predicate").alias("predicate"), F.col("d.type").alias("dtype"), F.col("d.x").alias("x"),
+        F.col("d.kind").alias("kind"), F.col("d.max").alias("max_len"),
     )
     invalid = _validate_texts(spark, tables, candidates)
 

@@ -123,3 +123,15 @@ def test_regex_validity_follows_spark(spark):
     assert R._regex_error(spark, "([a-z") is not None
     # Python-only named-group syntax: Spark's Java regex engine rejects it.
     assert R._regex_error(spark, "(?P<code>[A-Z]+)") is not None
+
+
+def test_unusable_parameters_are_fatal(spark):
+    assets = spark.createDataFrame(ASSETS, ASSET_SCHEMA)
+    bad = [
+        (30, "assets", ["qty"], "data_type", '{"kind": "money"}', None),
+        (31, "assets", ["serial"], "length", "{}", None),
+    ]
+    rules = spark.createDataFrame(bad, RULE_SCHEMA).withColumn("tags", F.lit(None).cast("string")) \
+        .withColumn("severity", F.lit("ERROR"))
+    got = {r["rule_id"]: r["status"] for r in R.run_rules(spark, {"assets": assets}, rules, None).collect()}
+    assert got == {30: "invalid", 31: "invalid"}
