@@ -16,6 +16,8 @@ from dqlake.llm.word_hashing import mixed, word_hashes
 
 #: Shingles that one task compares at once; larger groups are compared block against block.
 BLOCK_SHINGLES = 2_000_000
+#: Sets whose sketches one task compares at once.
+BLOCK_SETS = 20_000
 #: Below this size sets are cut into groups of three parts, any two of which may match; above it, whole parts must.
 SMALL_SET = 64
 #: Parts with fewer shingles than this are left out of signatures where enough others remain.
@@ -72,16 +74,36 @@ def _signatures(own: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _thinned(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Leave one row of each key; the others are tied to it by one key for each pair, however many they shared."""
-    order = np.lexsort((rows, keys))
-    keys, rows = keys[order], rows[order]
-    first = np.append(True, keys[1:] != keys[:-1])
-    lead = rows[np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))]
-    tied = np.unique(np.stack([rows[~first], lead[~first]], axis=1), axis=0)
-    tied = tied[tied[:, 0] != tied[:, 1]]
-    names = mixed(mixed(tied[:, 0].astype(np.uint64)) ^ tied[:, 1].astype(np.uint64))
-    return np.concatenate([keys[first], names, names]), np.concatenate([rows[first], tied[:, 0], tied[:, 1]])
+def parity_sketch(own: np.ndarray) -> bytes:
+    """Whether each of ``M`` slots holds an odd number of the set's hashes, ``M`` a power of two above the set's size.
+
+    A shingle that only one of two sets has changes one bit, so the bits that differ never outnumber the shingles
+    that do. Halves folded by XOR make the sketch of half as many slots.
+    """
+    slots = 1 << max(6, len(own).bit_length() + 1)
+    odd = np.bincount((own & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def maybe_linked(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """For each set the index of the first one that it may reach; sets are parted only where their sketches rule a link out."""
+    width = min(map(len, sketches))
+    bits = np.empty((len(sketches), width), dtype=np.uint8)
+    for i, sketch in enumerate(sketches):
+        bits[i] = np.bitwise_xor.reduce(np.frombuffer(sketch, dtype=np.uint8).reshape(-1, width), axis=0)
+    bits = bits.view(np.uint64)
+    label, open_ = np.full(len(sizes), -1), np.arange(len(sizes))
+    while len(open_):
+        start, open_ = open_[0], open_[1:]
+        label[start], queue = start, [start]
+        while queue and len(open_):
+            at = queue.pop()
+            apart = np.bitwise_count(bits[open_] ^ bits[at]).sum(axis=1, dtype=np.int64)
+            near = apart * (100 + percent) <= (sizes[open_] + sizes[at]) * (100 - percent)
+            label[open_[near]] = start
+            queue.extend(open_[near].tolist())
+            open_ = open_[~near]
+    return label
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -122,6 +144,22 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
+def _dealt(members: DataFrame, most: int, name: str) -> DataFrame:
+    """Deal rows ``(group, doc, weight)`` to tasks of about ``most`` weight: ``(task, i, j, group, doc)``.
+
+    Small groups share a task. A larger one is cut into blocks with a task for each pair of them, so that any two of its
+    rows meet somewhere and no task holds the group. Groups of one row are left out.
+    """
+    groups = members.groupBy(F.col("group").alias("_group")).agg(F.count("*").alias("_rows"), F.sum("weight").alias("_held"))
+    groups = stored(groups.where("_rows > 1").withColumn("_blocks", F.ceil(F.col("_held") / most).cast("int")), name)
+    bins = groups.agg(F.coalesce(F.sum("_held"), F.lit(0))).first()[0] * 4 // most + 64
+    block = F.pmod(F.xxhash64("doc"), F.col("_blocks")).cast("int")
+    pair = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda o: F.struct(F.least(o, block).alias("i"), F.greatest(o, block).alias("j")))
+    task = F.when(F.col("_blocks") > 1, F.xxhash64("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(bins)))
+    met = members.join(groups, F.col("group") == F.col("_group"))
+    return met.select("group", "doc", task.alias("task"), F.explode(pair).alias("pair")).select("task", "pair.i", "pair.j", "group", "doc")
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -131,8 +169,8 @@ def near_duplicates(
     ``percent`` or more. ``component_id`` is the smallest id that links reach, the document's own included. A text
     with fewer words has its whole sequence as one n-gram; an empty or null text links with nothing.
 
-    Equal sets become one first. Signatures then gather sets that may be similar, and each gathered group is
-    settled exactly. Ids must be integers; rows of one id count as one document with links of all its texts.
+    Equal sets become one first. Signatures then bring together sets that may be similar, parity sketches part
+    most of those that aren't, and the groups that remain are settled exactly from their texts. Ids must be integers; rows of one id count as one document with links of all its texts.
     """
 
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,48 +179,61 @@ def near_duplicates(
                 part = batch.iloc[at : at + BATCH_TEXTS]
                 sets = shingle_sets(part["text"].tolist(), words)
                 whole = [int(np.bitwise_xor.reduce(mixed(s)).view(np.int64)) if len(s) else int(i) for s, i in zip(sets, part["doc"], strict=True)]
-                yield pd.DataFrame({"doc": part["doc"].array, "n": [len(s) for s in sets], "whole": whole})
+                yield pd.DataFrame({"doc": part["doc"].array, "n": [len(s) for s in sets], "whole": whole, "sketch": [parity_sketch(s) for s in sets]})
 
     def signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), BATCH_TEXTS):
                 part = batch.iloc[at : at + BATCH_TEXTS]
-                found = [(int(i), _signatures(s, percent)) for i, s in zip(part["doc"], shingle_sets(part["text"].tolist(), words), strict=True) if len(s)]
-                if found:
-                    rows = np.repeat(np.array([i for i, _ in found]), [len(k) for _, k in found])
-                    keys, rows = _thinned(np.concatenate([k for _, k in found]), rows)
-                    yield pd.DataFrame({"key": keys.view(np.int64), "doc": rows})
-
-    def settle(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("doc").sort_values("doc")
-        label = linked(shingle_sets(group["text"].tolist(), words), percent)
-        ids = group["doc"].to_numpy()
+                # Of equal sets the smallest id signs; it is the one that stands for them later.
+                found: dict[bytes, tuple[int, np.ndarray]] = {}
+                for i, own in sorted(zip(part["doc"], shingle_sets(part["text"].tolist(), words), strict=True), key=lambda x: x[0]):
+                    if len(own):
+                        found.setdefault(own.tobytes(), (i, own))
+                signed = [(i, _signatures(own, percent)) for i, own in found.values()]
+                if signed:
+                    rows = np.repeat(np.array([i for i, _ in signed]), [len(k) for _, k in signed])
+                    yield pd.DataFrame({"key": np.concatenate([k for _, k in signed]).view(np.int64), "doc": rows})
+
+    def sift(task: pd.DataFrame) -> pd.DataFrame:
+        task = task.sort_values(["group", "doc"], ignore_index=True)
+        ids, sizes, sketches = task["doc"].to_numpy(), task["n"].to_numpy(), task["sketch"].tolist()
+        cuts = np.flatnonzero(np.diff(task["group"].to_numpy())) + 1
+        first = [a + maybe_linked(sizes[a:b], sketches[a:b], percent) for a, b in zip([0, *cuts], [*cuts, len(task)], strict=True)]
+        found = pd.DataFrame({"a": ids, "b": ids[np.concatenate(first)]})
+        return found[found["a"] != found["b"]].drop_duplicates()
+
+    def settle(task: pd.DataFrame) -> pd.DataFrame:
+        task = task.drop_duplicates("doc").sort_values("doc")
+        label = linked(shingle_sets(task["text"].tolist(), words), percent)
+        ids = task["doc"].to_numpy()
         own = label != np.arange(len(ids))
         return pd.DataFrame({"a": ids[own], "b": ids[label[own]]})
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), text_of(text_col).alias("text")).where("doc is not null")
-    sized = stored(rows.mapInPandas(sizes, "doc long, n long, whole long"), "near-sets")
-    alike = stored(sized.where("n > 0").groupBy("whole", "n").agg(F.min("doc").alias("rep"), F.count("*").alias("copies")), "near-copies")
-    keys = rows.mapInPandas(signatures, "key long, doc long")
-    ties = keys.withColumn("first", F.min("doc").over(Window.partitionBy("key"))).where("doc != first")
-    gathered = connected_components(stored(ties.select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct(), "near-ties"))
-    gathered = gathered.join(alike.select("rep", "n"), F.col("node") == F.col("rep"))
-    gathered = stored(gathered.select("rep", "n", "component"), "near-gathered")
-    total = gathered.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    bins = total * 4 // BLOCK_SHINGLES + 64
-    blocks = gathered.groupBy(F.col("component").alias("group")).agg(F.count("*").alias("sets"), F.sum("n").alias("held"))
-    blocks = blocks.where("sets > 1").withColumn("blocks", F.ceil(F.col("held") / BLOCK_SHINGLES).cast("int"))
-    blocks = stored(blocks, "near-blocks")
-    parted = gathered.join(blocks, F.col("component") == F.col("group"))
-    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least(o, block).alias("i"), F.greatest(o, block).alias("j")))
-    # Small groups share a task; a group of several blocks has a task for each pair of them.
-    parted = parted.select("rep", F.when(F.col("blocks") > 1, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(bins))).alias("task"), (F.col("blocks") > 1).alias("large"), F.explode(pairs).alias("pair"))
-    parted = stored(parted, "near-tasks")
-    texts = might_hold(rows.withColumn("_key", F.xxhash64("doc")), "_key", key_filter(parted.select(F.xxhash64("rep").alias("k")), "k"), "_near")
-    texts = texts.where("_near").select("doc", "text").join(parted, F.col("doc") == F.col("rep"))
-    links = stored(texts.groupBy("large", "task", "pair").applyInPandas(lambda g: settle(g[["doc", "text"]]), "a long, b long"), "near-links")
-    found = connected_components(links) if blocks.where("blocks > 1").head(1) else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    sized = stored(rows.mapInPandas(sizes, "doc long, n long, whole long, sketch binary"), "near-sets")
+    alike = sized.where("n > 0").groupBy("whole", "n").agg(F.min("doc").alias("rep"), F.count("*").alias("copies"))
+    alike = stored(alike, "near-copies")
+
+    # Equal buckets, of which similar sets have many, become one: they share their rows' number and hash sum.
+    bucket = Window.partitionBy("key")
+    mark = F.pmod(F.xxhash64("doc"), F.lit(1 << 40))
+    met = rows.mapInPandas(signatures, "key long, doc long")
+    met = met.select("doc", F.count("*").over(bucket).alias("rows"), F.sum(mark).over(bucket).alias("sum"), F.min("doc").over(bucket).alias("low"))
+    met = met.where("rows > 1").select(F.xxhash64("rows", "sum", "low").alias("group"), "doc").distinct()
+    met = stored(met.join(alike.select("rep"), F.col("doc") == F.col("rep"), "left_semi").withColumn("weight", F.lit(1)), "near-buckets")
+    sketches = sized.select(F.col("doc").alias("id"), "n", "sketch")
+    sifted = _dealt(met, BLOCK_SETS, "near-bucket-sizes").join(sketches, F.col("doc") == F.col("id")).drop("id")
+    sifted = stored(sifted.groupBy("task", "i", "j").applyInPandas(sift, "a long, b long").distinct(), "near-ties")
+
+    gathered = connected_components(sifted).join(sketches.drop("sketch"), F.col("node") == F.col("id"))
+    gathered = stored(gathered.select(F.col("component").alias("group"), F.col("node").alias("doc"), F.col("n").alias("weight")), "near-gathered")
+    dealt = stored(_dealt(gathered, BLOCK_SHINGLES, "near-group-sizes").withColumnRenamed("doc", "id"), "near-tasks")
+    near = key_filter(dealt.select(F.xxhash64("id").alias("key")), "key")
+    texts = might_hold(rows.withColumn("_key", F.xxhash64("doc")), "_key", near, "_near").where("_near")
+    texts = texts.select("doc", "text").join(dealt, F.col("doc") == F.col("id"))
+    links = stored(texts.select("task", "i", "j", "doc", "text").groupBy("task", "i", "j").applyInPandas(settle, "a long, b long"), "near-links")
+    found = connected_components(links)
     groups = alike.join(found, F.col("rep") == F.col("node"), "left").where("copies > 1 or component is not null")
     groups = stored(groups.select(F.col("whole").alias("w"), F.col("n").alias("m"), F.coalesce("component", "rep").alias("component")), "near-groups")
     out = sized.join(groups, (F.col("whole") == F.col("w")) & (F.col("n") == F.col("m")), "left")
