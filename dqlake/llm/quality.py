@@ -132,10 +132,13 @@ def judge(measured: DataFrame, learn_from: DataFrame | None = None, threshold: f
 
 
 def good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass, with their own columns only."""
+    """The rows of ``docs`` that pass, with their own columns only.
+
+    The measures are written with the rows, so that learning and judging read them instead of the texts.
+    """
     packed = docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("text"))
-    measured = with_measures(packed)
-    return judge(measured).where("kept").select("_row.*")
+    measured = with_measures(packed).drop("text")
+    return judge(stored(measured, "measured")).where("kept").select("_row.*")
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
