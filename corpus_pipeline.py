@@ -27,7 +27,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return _measured(dedup_lines(docs).select(docs.columns))
+    """Documents of which no word is left, mostly copies, go."""
+    left = dedup_lines(docs).where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return _measured(left.select(docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
