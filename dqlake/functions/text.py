@@ -52,7 +52,7 @@ def parse_iso_seconds(c: Column) -> Column:
     """Parse 'YYYY-MM-DDTHH:MM:SS' to timestamp_ntz; anything else gives null."""
     return F.when(
         c.rlike(ISO_SECONDS_RE),
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz"),
+        c.try_cast("timestamp_ntz"),
     )
 
 

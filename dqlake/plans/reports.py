@@ -162,7 +162,7 @@ def compare_runs(spark: SparkSession, base_dir: str, before: int | None = None,
 
 
 TABLE_HEALTH_SCORECARD_SQL = """
-WITH d AS (SELECT DISTINCT * EXCLUDE (failed_rows_sample) FROM rule_outcomes),
+WITH d AS (SELECT DISTINCT * FROM rule_outcomes),
      lr AS (SELECT table_name, arg_max(run_id, (run_ts, run_id)) AS run_id FROM d GROUP BY 1),
      l AS (SELECT d.* FROM d JOIN lr USING (table_name, run_id)),
      pr AS (SELECT table_name, run_id, run_ts, rule_id, bool_or(error_message IS NOT NULL) AS fatal,
@@ -179,7 +179,7 @@ FROM c JOIN rw USING (table_name)
 
 def table_health_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each table scored on its latest saved run: passing, failing and fatal rules, rows failed."""
-    ro = read_table(spark, base_dir, "rule_outcomes").drop("failed_rows_sample").distinct()
+    ro = read_table(spark, base_dir, "rule_outcomes").distinct()
     runs = ro.groupBy("table_name").agg(F.max(F.struct("run_ts", "run_id")).alias("r"))
     latest = ro.join(runs.select("table_name", F.col("r.run_id").alias("run_id")), ["table_name", "run_id"])
     per_rule = latest.groupBy("table_name", "run_id", "run_ts", "rule_id").agg(
@@ -248,7 +248,8 @@ PASS_RATE_ANOMALIES_SQL = """
 WITH h AS (SELECT DISTINCT * FROM check_history),
      r AS (SELECT job_run_id, table_name, min(run_ts) AS run_ts,
                   count(*) FILTER (WHERE success) / count(*) AS pass_rate FROM h GROUP BY 1, 2),
-     s AS (SELECT *, avg(pass_rate) OVER w AS baseline_mean, stddev_pop(pass_rate) OVER w AS baseline_sd,
+     s AS (SELECT *, CASE WHEN min(pass_rate) OVER w = max(pass_rate) OVER w THEN min(pass_rate) OVER w ELSE avg(pass_rate) OVER w END AS baseline_mean,
+            CASE WHEN min(pass_rate) OVER w = max(pass_rate) OVER w THEN 0.0 ELSE stddev_pop(pass_rate) OVER w END AS baseline_sd,
                   row_number() OVER (PARTITION BY table_name ORDER BY run_ts, job_run_id) - 1 AS earlier
            FROM r WINDOW w AS (PARTITION BY table_name ORDER BY run_ts, job_run_id
                                ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING))
@@ -267,9 +268,11 @@ def pass_rate_anomalies(spark: SparkSession, base_dir: str, window: int = 10, mi
         (F.count_if(F.coalesce(F.col("success"), F.lit(False))) / F.count(F.lit(1))).alias("pass_rate"),
     )
     w = Window.partitionBy("table_name").orderBy("run_ts", "job_run_id").rowsBetween(-window, -1)
+    # A constant history is its own mean; an average of it can differ in the last digit.
+    constant = F.min("pass_rate").over(w) == F.max("pass_rate").over(w)
     stats = runs.select(
-        "*", F.count(F.lit(1)).over(w).alias("n_prev"), F.avg("pass_rate").over(w).alias("baseline_mean"),
-        F.stddev_pop("pass_rate").over(w).alias("baseline_sd"),
+        "*", F.count(F.lit(1)).over(w).alias("n_prev"), F.when(constant, F.min("pass_rate").over(w)).otherwise(F.avg("pass_rate").over(w)).alias("baseline_mean"),
+        F.when(constant, 0.0).otherwise(F.stddev_pop("pass_rate").over(w)).alias("baseline_sd"),
     )
     w_all = Window.partitionBy("table_name").orderBy("run_ts", "job_run_id")
     stats = stats.withColumn("earlier", F.row_number().over(w_all) - 1)
@@ -308,7 +311,7 @@ def generate_history(history: DataFrame, runs: int = 8, rows_per_run: int = 100,
     rows = rows.withColumn("run_ts", (F.col("t0") + F.make_interval(days=(F.col("job_run_id") - 99).cast("int"))).cast("timestamp_ntz"))
     rows = rows.withColumn("success", synthetic.draw_index(2, F.lit(seed), F.lit("success"), F.col("row")) == 0)
     for c in HISTORY_POOLS:
-        size = sizes.where(F.col("pool") == c).select(F.col("size").alias(f"{c}__n"))
+        size = sizes.where(F.col("pool") == c).agg(F.coalesce(F.max("size"), F.lit(0)).alias(f"{c}__n"))
         rows = rows.crossJoin(size)  # one row per pool
         rows = rows.withColumn(f"{c}__i", synthetic.draw_index(F.greatest(F.col(f"{c}__n"), F.lit(1)), F.lit(seed), F.lit(c), F.col("row")))
         pv = pools.where(F.col("pool") == c).select(F.col("idx").alias(f"{c}__i"), F.col("value").alias(c))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dqlake.sources.paths import relative_path
+from dqlake.sources.paths import matches_glob, relative_path
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -122,5 +122,5 @@ def csv_tree_scan(
     df = reader.csv(root)
     df = df.withColumn("source_file", relative_path(F.col("_metadata.file_path"), root))
     for pat in exclude or []:
-        df = df.where(~F.col("source_file").like(pat.replace("*", "%")))
+        df = df.where(~matches_glob(F.col("source_file"), pat))
     return df

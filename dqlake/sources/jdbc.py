@@ -26,8 +26,8 @@ def jdbc_snapshot(
         bounds = spark.read.jdbc(url, f"(SELECT MIN({split}) AS lo, MAX({split}) AS hi, COUNT(*) AS n FROM {table}) b",
                                  properties=properties).collect()[0]
         reader = spark.read.jdbc(
-            url, table, column=split, lowerBound=str(bounds["LO"]) if bounds["LO"] is not None else "0",
-            upperBound=str(bounds["HI"]) if bounds["HI"] is not None else "1",
+            url, table, column=split, lowerBound=str(bounds[0]) if bounds[0] is not None else "0",
+            upperBound=str(bounds[1]) if bounds[1] is not None else "1",
             numPartitions=partitions, properties=properties,
         )
         reader.write.parquet(f"{dest}/{table}")

@@ -21,7 +21,8 @@ from dqlake.operators import rules as R
 
 def read_feed_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """The landed feed (Parquet files) as a stream, a few files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
 def _run(q: StreamingQuery) -> None:
