@@ -124,7 +124,9 @@ def pack(pieces: DataFrame, window: int = WINDOW, id_col: str = "doc_id") -> Dat
         return group[kept].assign(sequence_id=sequence, offset=offset)
 
     spread = pieces.select(*kept, F.pmod(F.xxhash64(id_col, "start"), F.lit(groups)).alias("_group"))
-    return spread.groupBy("_group").applyInPandas(deal, schema)
+    # A group is little data but much work: with a given number of partitions, Spark doesn't join small ones.
+    tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.repartition(tasks, "_group").groupBy("_group").applyInPandas(deal, schema)
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
