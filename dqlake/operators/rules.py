@@ -32,7 +32,7 @@ import json
 import re
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException, IllegalArgumentException, ParseException
+from pyspark.errors import AnalysisException, IllegalArgumentException, ParseException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -253,7 +253,7 @@ def bind_rules(
         status.alias("status"),
     ).withColumn(
         "columns",
-        F.when(F.col("status").isin("missing_table", "missing_column"), written_s)
+        F.when((F.col("status") == "missing_table") | (F.size("missing") > 0), written_s)
         .otherwise(F.coalesce(F.array_join("bound", ","), F.lit(""))),
     )
 
@@ -284,7 +284,46 @@ def bind_rules(
     # Bound rules feed planning, counting and reporting: materialise them once in the
     # shared checkpoint folder instead of re-deriving them for each use.
     ensure_checkpoint_dir(spark)
-    return out.checkpoint(eager=True)
+    return _set_failing_sql_aside(tables, out.checkpoint(eager=True))
+
+
+def _fails_on_rows(df: DataFrame, conditions: list[Column]) -> str | None:
+    """The message of the data error that the conditions raise on some row of ``df``, if any."""
+    try:
+        df.agg(*(F.count_if(c) for c in conditions)).collect()
+    except PySparkException as error:
+        if not (error.getSqlState() or "").startswith("22"):
+            raise
+        return error.getCondition() or "data error"
+    return None
+
+
+def _set_failing_sql_aside(tables: dict[str, DataFrame], bound: DataFrame) -> DataFrame:
+    """Mark rules invalid whose own SQL parses but fails on some row, so that they stop no other rule.
+
+    All such conditions of a table are tried in one scan, and one at a time only after a failure.
+    """
+    own_sql = bound.where((F.col("status") == "ok") & (F.col("where_clause").isNotNull() | (F.col("check_type") == "compliance")))
+    by_table: dict[str, dict[int, Column]] = {}
+    for r in own_sql.select("rule_id", "actual_table", "check_type", "where_clause", "d.predicate").distinct().collect():
+        condition = F.coalesce(F.expr(r["where_clause"]), F.lit(False)) if r["where_clause"] else F.lit(True)
+        if r["check_type"] == "compliance":
+            condition = condition & F.expr(r["predicate"])
+        by_table.setdefault(r["actual_table"], {})[r["rule_id"]] = condition
+    failing = {}
+    for table, conditions in by_table.items():
+        if _fails_on_rows(tables[table], list(conditions.values())):
+            for rule_id, condition in conditions.items():
+                if found := _fails_on_rows(tables[table], [condition]):
+                    failing[rule_id] = f"The rule's SQL fails on a row: {found}"
+    if not failing:
+        return bound
+    message = F.create_map(*(F.lit(x) for item in failing.items() for x in item))[F.col("rule_id")]
+    failed = F.col("rule_id").isin(*failing) & (F.col("status") == "ok")
+    return bound.withColumns({
+        "error_message": F.when(failed, message).otherwise(F.col("error_message")),
+        "status": F.when(failed, F.lit("invalid")).otherwise(F.col("status")),
+    })
 
 
 # ---------------------------------------------------------------------------
@@ -640,59 +679,6 @@ def failing_rule_slots(
     return out.select(*keep, failed.alias("failed"))
 
 
-def _order_keys(schema: T.StructType) -> tuple[list[Column], list[str]]:
-    """Columns whose plain ascending order (pandas or Spark) equals Spark's order of ``schema``
-    (ascending, nulls first, NaN after every number): a null flag per column, a NaN
-    flag for floating columns, and the value with nulls filled."""
-    keys, names = [], []
-    for i, f in enumerate(schema.fields):
-        c = F.col(f"`{f.name}`")
-        keys.append(c.isNotNull().cast("int").alias(f"__k{i}n"))
-        names.append(f"__k{i}n")
-        if isinstance(f.dataType, T.StringType):
-            v = F.coalesce(c, F.lit(""))
-        elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            keys.append(F.coalesce(F.isnan(c), F.lit(False)).cast("int").alias(f"__k{i}x"))
-            names.append(f"__k{i}x")
-            v = F.when(F.isnan(c) | c.isNull(), F.lit(0.0)).otherwise(c).cast("double")
-        elif isinstance(f.dataType, T.DecimalType):
-            v = F.coalesce(c, F.lit(0).cast(f.dataType))
-        elif isinstance(f.dataType, _NUM_TYPES + (T.BooleanType,)):
-            v = F.coalesce(c.cast("long"), F.lit(0))
-        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-            v = F.coalesce(F.date_format(c, "yyyyMMddHHmmssSSSSSS"), F.lit(""))
-        else:
-            v = F.coalesce(F.hex(c.cast("binary")) if isinstance(f.dataType, T.BinaryType) else c.cast("string"), F.lit(""))
-        keys.append(v.alias(f"__k{i}v"))
-        names.append(f"__k{i}v")
-    return keys, names
-
-
-def local_top_k(rows: DataFrame, schema: T.StructType, k: int) -> DataFrame:
-    """Keep, within each input partition, the ``k`` smallest rows of each slot (no shuffle).
-
-    Rows stream through Arrow batches; a running top-k per slot bounds the
-    memory of each task. The exact per-slot top-k is then taken over these
-    few survivors.
-    """
-    keys, names = _order_keys(schema)
-    keyed = rows.select("*", *keys)
-    out_schema = keyed.schema
-    sort_cols = ["slot", *names]
-
-    def top(batches):
-        import pandas as pd
-
-        keep = None
-        for pdf in batches:
-            cur = pdf if keep is None else pd.concat([keep, pdf], ignore_index=True)
-            keep = cur.sort_values(sort_cols, kind="mergesort").groupby("slot", sort=False).head(k)
-        if keep is not None and len(keep):
-            yield keep
-
-    return keyed.mapInPandas(top, out_schema).drop(*names)
-
-
 def counts_by(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -733,27 +719,17 @@ def failed_rows_sample(
     plan: list[BoundRule],
     results: DataFrame,
     k: int = 5,
-    salt_buckets: int = 64,
     key_counts: DataFrame | None = None,
-    local_top_k_above: int = 1_000_000,
 ) -> DataFrame:
     """Up to ``k`` failing rows per failed rule, as JSON text, smallest rows first.
 
     Rows are ordered by the table's columns in table order, ascending, nulls
-    first. Top-k is taken in two rounds: first per (rule, salt bucket), so a
-    rule that fails a third of a huge table is spread over many tasks, then
-    per rule over at most ``k * salt_buckets`` candidates.
+    first. Spark limits each rule to ``k`` rows within every task before it
+    shuffles them, so a rule that fails a third of a huge table stays spread out.
     """
     failed_keys = results.where((F.col("status") == "ok") & (F.col("valid") < F.col("required"))).select(
         "rule_id", "columns", (F.col("required") - F.col("valid")).alias("failing")
     )
-    # Failing rows per table, from the rule-level results (one row per rule): tables with
-    # many failing rows keep a per-task top-k before the shuffle; small ones go straight
-    # to the windows.
-    failing_by_rule = {(r["rule_id"], r["columns"]): r["failing"] for r in failed_keys.collect()}
-    failing_by_table: dict[str, int] = {}
-    for r in plan:
-        failing_by_table[r.table] = failing_by_table.get(r.table, 0) + failing_by_rule.get((r.rule_id, r.columns), 0)
     parts = []
     for t in sorted({r.table for r in plan}):
         df = tables[t]
@@ -761,19 +737,13 @@ def failed_rows_sample(
         fr = failing_rule_slots(spark, tables, dictionary_values, plan, t, key_counts)
         order = [F.col(f"`{c}`").asc_nulls_first() for c in cols]
         ex = fr.where(F.size("failed") > 0).select(*[F.col(f"`{c}`") for c in cols], F.explode("failed").alias("slot"))
-        if failing_by_table.get(t, 0) > local_top_k_above:
-            ex = local_top_k(ex, df.schema, k)
-        ex = ex.withColumn("salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.lit(salt_buckets)))
-        w1 = Window.partitionBy("slot", "salt").orderBy(*order)
-        stage1 = ex.withColumn("rn", F.row_number().over(w1)).where(F.col("rn") <= k).drop("rn", "salt")
-        w2 = Window.partitionBy("slot").orderBy(*order)
-        stage2 = stage1.withColumn("rn", F.row_number().over(w2)).where(F.col("rn") <= k)
+        smallest = F.row_number().over(Window.partitionBy("slot").orderBy(*order))
+        kept = ex.withColumn("rn", smallest).where(F.col("rn") <= k)
         # JSON text only for the rows kept.
         js = F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]),
                        {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
                         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "ignoreNullFields": "false"})
-        stage2 = stage2.withColumn("row_json", js)
-        parts.append(stage2.select("slot", "rn", "row_json"))
+        parts.append(kept.select("slot", "rn", js.alias("row_json")))
     if not parts:
         return spark.createDataFrame([], "rule_id bigint, columns string, failing bigint, sample array<string>")
     allp = parts[0]

@@ -140,8 +140,9 @@ def test_publish_replaces_a_run(spark, data_root, tmp_path):
     reports.publish_run(results, path, 7, "2025-01-01 00:00:00", "db")
     reports.publish_run(results, path, 8, "2025-01-02 00:00:00", "db")
     reports.publish_run(results, path, 7, "2025-01-03 00:00:00", "db")
-    hist = spark.read.parquet(path)
+    hist = reports.read_history(spark, path)
     n = results.count()
+    assert [str(r[0]) for r in hist.where("job_run_id = 7").select("run_ts").distinct().collect()] == ["2025-01-03 00:00:00"]
     assert hist.where("job_run_id = 7").count() == n and hist.where("job_run_id = 8").count() == n
 
 
@@ -157,10 +158,7 @@ def test_samples_are_the_smallest_failing_rows(spark, data_root, folder):
     plan = R.plan_rules(bound)
     results = R.attach_counts(bound, R.count_rules(spark, tables, dictionary, plan))
     got = {(r["rule_id"], r["columns"]): [json.loads(x) for x in r["sample"]]
-           for r in R.failed_rows_sample(spark, tables, dictionary, plan, results, local_top_k_above=0).collect()}
-    plain = {(r["rule_id"], r["columns"]): [json.loads(x) for x in r["sample"]]
-             for r in R.failed_rows_sample(spark, tables, dictionary, plan, results).collect()}
-    assert got == plain
+           for r in R.failed_rows_sample(spark, tables, dictionary, plan, results).collect()}
     slots = {r.slot: (r.rule_id, r.columns) for r in plan}
     for t, df in tables.items():
         flagged = R.failing_rule_slots(spark, tables, dictionary, plan, t)

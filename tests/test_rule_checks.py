@@ -135,3 +135,34 @@ def test_unusable_parameters_are_fatal(spark):
         .withColumn("severity", F.lit("ERROR"))
     got = {r["rule_id"]: r["status"] for r in R.run_rules(spark, {"assets": assets}, rules, None).collect()}
     assert got == {30: "invalid", 31: "invalid"}
+
+
+def _run(spark, table, rules):
+    """Results and samples by rule id; ``rules`` are (id, check, details, where)."""
+    rows = [(i, "jobs", [] if check == "compliance" else ["hours"], check, details, where) for i, check, details, where in rules]
+    rules = spark.createDataFrame(rows, RULE_SCHEMA).withColumn("tags", F.lit(None).cast("string")).withColumn("severity", F.lit("ERROR"))
+    bound = R.bind_rules(spark, {"jobs": table}, rules, None)
+    plan = R.plan_rules(bound)
+    results = R.attach_counts(bound, R.count_rules(spark, {"jobs": table}, None, plan))
+    samples = R.failed_rows_sample(spark, {"jobs": table}, None, plan, results)
+    return {r["rule_id"]: r for r in results.collect()}, {r["rule_id"]: r["sample"] for r in samples.collect()}
+
+
+def test_sql_that_fails_on_a_row_stops_only_its_own_rule(spark):
+    jobs = spark.createDataFrame([(1, "3.6"), (2, "5"), (3, None)], "id long, hours string")
+    found, _ = _run(spark, jobs, [
+        (1, "compliance", '{"predicate": "hours > 4"}', None),
+        (2, "complete", '{}', None),
+        (3, "complete", '{}', "hours > 4"),
+        (4, "compliance", '{"predicate": "id < 3"}', None),
+        (5, "compliance", '{"predicate": "hours > 4"}', "id = 2"),
+    ])
+    assert {i: (r["required"], r["valid"], r["status"]) for i, r in found.items()} == {
+        1: (0, 0, "invalid"), 2: (3, 2, "ok"), 3: (0, 0, "invalid"), 4: (3, 2, "ok"), 5: (1, 1, "ok")}
+    assert found[1]["error_message"] and not found[1]["success"]
+
+
+def test_samples_hold_open_end_dates(spark):
+    jobs = spark.sql("SELECT id, cast(null AS string) AS hours, timestamp_ntz'9999-12-31 00:00:00' AS ends FROM range(9)")
+    _, samples = _run(spark, jobs, [(1, "complete", '{}', None)])
+    assert len(samples[1]) == 5 and all('"ends":"9999-12-31T00:00:00' in s for s in samples[1])
