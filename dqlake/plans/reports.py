@@ -3,12 +3,14 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dqlake.functions import synthetic
 from dqlake.plans import rules as rule_jobs
-from dqlake.session import run_dir
+from dqlake.session import run_dir, shared_dir
 from dqlake.sources import csv_io
 from dqlake.sources.tables import read_table
 
@@ -347,19 +349,35 @@ def history_rows(results: DataFrame, run_id: int, run_ts: str, db_name: str) ->
 
 
 def publish_run(results: DataFrame, history_path: str, run_id: int, run_ts: str, db_name: str) -> DataFrame:
-    """Append one run to the history table partitioned by run id; republishing replaces it."""
+    """Append one run to the history table, partitioned by run id and publication.
+
+    Nothing is removed: ``read_history`` returns the last publication of each run.
+    """
     rows = history_rows(results, run_id, run_ts, db_name)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("job_run_id").parquet(history_path)
+    published = rows.withColumn("publication", F.lit(f"at-{time.time_ns():020d}"))
+    published.write.mode("append").partitionBy("job_run_id", "publication").parquet(history_path)
     return rows
 
 
+def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """The published runs; a run published again counts once, as last published."""
+    history = spark.read.parquet(history_path)
+    last = history.groupBy("job_run_id").agg(F.max("publication").alias("publication"))
+    return history.join(last, ["job_run_id", "publication"], "left_semi").drop("publication")
+
+
 def verification_publish(spark: SparkSession, base_dir: str, run_id: int = 1000,
-                         run_ts: str = "2025-01-01 00:00:00", db_name: str = "warehouse") -> DataFrame:
-    """Run the rule set and publish it as one run of the verification history."""
+                         run_ts: str = "2025-01-01 00:00:00", db_name: str = "warehouse",
+                         history_path: str | None = None) -> DataFrame:
+    """Run the rule set, publish it as one run of the history at ``history_path`` and return that run.
+
+    Without a path the history is kept below the shared folder, one for each ``db_name``.
+    """
+    history_path = history_path or f"{shared_dir(spark)}/dqlake/verification_history/{db_name}"
     out = run_dir(spark, "verification")
     paths = rule_jobs.run_rule_set(spark, base_dir, f"{out}/rule_run")
     results = spark.read.parquet(paths["results"])
-    publish_run(results, f"{out}/history", run_id, run_ts, db_name)
-    return spark.read.parquet(f"{out}/history").where(F.col("job_run_id") == run_id).select(
+    publish_run(results, history_path, run_id, run_ts, db_name)
+    return read_history(spark, history_path).where(F.col("job_run_id") == run_id).select(
         F.col("job_run_id").cast("bigint").alias("job_run_id"), "run_ts", "db_name", "table_name", "specification", "kind", "check_name", "severity",
         "error_message", "success")

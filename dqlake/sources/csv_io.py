@@ -14,7 +14,7 @@ Array columns travel as JSON text and are parsed back on read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,15 @@ def _opts(base: dict, **extra) -> dict:
     return out
 
 
+def _mask_marker(c: Column) -> Column:
+    """Give text that looks like the null marker, or like a masked one, a backslash more."""
+    return F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c)
+
+
+def _unmask_marker(c: Column) -> Column:
+    return F.when(c.rlike(r"\A\\{2,}N\z"), F.substr(c, F.lit(2))).otherwise(c)
+
+
 def _flatten(df: DataFrame) -> DataFrame:
     cols = []
     for f in df.schema.fields:
@@ -58,6 +67,8 @@ def _flatten(df: DataFrame) -> DataFrame:
             c = F.to_json(c)
         elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
             c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        elif isinstance(f.dataType, T.StringType):
+            c = _mask_marker(c)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
@@ -79,7 +90,7 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType | str, sep: st
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
             c = F.from_json(c, f.dataType)
         elif isinstance(f.dataType, T.StringType):
-            pass
+            c = _unmask_marker(c)
         elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
             c = F.to_timestamp(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").cast(f.dataType)
         else:

@@ -24,6 +24,15 @@ def test_roundtrip(spark, sep):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
+@pytest.mark.parametrize("sep", ["$$", ","])
+def test_text_like_the_null_marker_stays_text(spark, sep):
+    texts = [None, "", "\\N", "\\\\N", "\\\\\\N", "N", "\\N ", "a\\N", "\\N\n", "\\"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, a string")
+    path = tempfile.mkdtemp(prefix="dqlake-csv-") + "/log"
+    csv_io.write_log(df, path, sep=sep)
+    assert [r["a"] for r in csv_io.read_log(spark, path, df.schema, sep=sep).orderBy("id").collect()] == texts
+
+
 def test_csv_tree_scan_reads_nested_files_and_excludes(spark):
     root = tempfile.mkdtemp(prefix="dqlake-tree-")
     import os
