@@ -73,16 +73,3 @@ def like_to_regex(pattern: str) -> str:
         else:
             out.append("\\x{%x}" % ord(ch))
     return "(?s)\\A" + "".join(out) + "\\z"
-
-
-def glob_to_regex(pattern: str) -> str:
-    """Column-name pattern: '*' is any run of characters, case-insensitive."""
-    out = []
-    for ch in pattern:
-        if ch == "*":
-            out.append(".*")
-        elif ch.isascii() and ch.isalnum():
-            out.append(ch)
-        else:
-            out.append("\\x{%x}" % ord(ch))
-    return "(?is)\\A" + "".join(out) + "\\z"

@@ -71,3 +71,40 @@ def late_loads(df: DataFrame, lag_days: int = 7) -> DataFrame:
         F.count_if(lag_us > F.lit(lag_days * day_us)).alias("late"),
         F.max(F.floor(lag_us / F.lit(day_us))).cast("bigint").alias("max_lag_days"),
     ).where(F.col("month").isNotNull())
+
+
+def changes_between(before: DataFrame, after: DataFrame, key: str = "job_id", ignore_prefix: str = "etl_") -> DataFrame:
+    """Keys whose row differs between two snapshots: (key, change, changed_columns).
+
+    ``change`` is 'added', 'removed' or 'changed'; ``changed_columns`` names the differing columns in table order
+    and is null unless the row changed. Columns that begin with ``ignore_prefix`` are not compared. Two nulls are
+    equal. Both snapshots hold one row per key, so the join reuses their partitioning.
+    """
+    compared = [c for c in after.columns if c != key and not c.startswith(ignore_prefix)]
+
+    def packed(df: DataFrame, name: str) -> DataFrame:
+        return df.select(key, F.struct(*[F.col(f"`{c}`") for c in compared]).alias(name))
+
+    both = packed(before, "old").join(packed(after, "new"), key, "full")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.`{c}`").eqNullSafe(F.col(f"new.`{c}`")), F.lit(c)) for c in compared
+    ]))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size(differing) > 0, "changed")
+    return both.select(key, change.alias("change"), F.when(change == "changed", differing).alias("changed_columns")).where(
+        F.col("change").isNotNull()
+    )
+
+
+def rebuild_history(df: DataFrame, key: str = "job_id") -> DataFrame:
+    """One line of versions per key, without overlaps: each version ends where the next one begins.
+
+    Of versions that begin together the one with the greatest ``etl_seq_no`` stays, which also drops repeated
+    loads. The last version keeps its own end if that lies after its beginning, else it is open. Soft-deleted
+    versions shape the intervals and are then left out. One sort by key does all of this.
+    """
+    line = Window.partitionBy(key).orderBy("etl_valid_from", "etl_seq_no")
+    own_end = F.when(F.col("etl_valid_to") > F.col("etl_valid_from"), F.col("etl_valid_to"))
+    ordered = df.withColumn("_next", F.lead("etl_valid_from").over(line))
+    kept = ordered.where(F.col("_next").isNull() | (F.col("_next") != F.col("etl_valid_from")))
+    kept = kept.withColumn("etl_valid_to", F.coalesce("_next", own_end)).drop("_next")
+    return kept.where(F.coalesce("etl_soft_del", F.lit("N")) != "Y")

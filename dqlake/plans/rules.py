@@ -7,13 +7,13 @@ tables, and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqlake.operators import rules as R
 from dqlake.session import run_dir
 from dqlake.sources import csv_io
-from dqlake.sources.tables import DATA_TABLES, read_table, read_tables
+from dqlake.sources.tables import DATA_TABLES, database_tables, read_table, read_tables
 
 
 def _inputs(spark: SparkSession, base_dir: str):
@@ -201,3 +201,30 @@ def orphan_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     tables, rules, dictionary = _inputs(spark, base_dir)
     bound = R.bind_rules(spark, tables, rules.where(F.col("check_type") == "in"), dictionary)
     return R.orphan_values(spark, tables, R.plan_rules(bound))
+
+
+def compare_databases(spark: SparkSession, rules: DataFrame, dictionary: DataFrame, databases: dict[str, str]) -> DataFrame:
+    """Run one rule set over two catalog databases and show where each rule fails.
+
+    ``databases`` gives the two sides' names in the result and their catalog names. Every rule reads the tables of
+    one database alone. ``status`` is 'pass', 'both_fail' or '<side>_only' for a rule that fails on one side.
+    """
+    runs = [
+        R.run_rules(spark, database_tables(spark, database), rules, dictionary).select(
+            F.lit(side).alias("side"), "rule_id", "columns", "table_name", "required", "valid", "success")
+        for side, database in databases.items()
+    ]
+
+    def on(side: str, value: str, default: object) -> Column:
+        return F.coalesce(F.max(F.when(F.col("side") == side, F.col(value))), F.lit(default))
+
+    a, b = databases
+    good_a, good_b = F.col(f"{a}_success"), F.col(f"{b}_success")
+    counts = {f"{side}_{value}": on(side, value, 0).cast("bigint") for side in databases for value in ("required", "valid")}
+    both = runs[0].unionByName(runs[1]).groupBy("rule_id", "columns").agg(
+        F.max("table_name").alias("table_name"),
+        *(c.alias(name) for name, c in counts.items()),
+        *(on(side, "success", False).alias(f"{side}_success") for side in databases),
+    )
+    status = F.when(good_a & good_b, "pass").when(good_a, f"{b}_only").when(good_b, f"{a}_only").otherwise("both_fail")
+    return both.select("rule_id", "columns", "table_name", *counts, status.alias("status"))

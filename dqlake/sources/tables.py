@@ -17,10 +17,6 @@ def read_tables(spark: SparkSession, base_dir: str, names=DATA_TABLES) -> dict[s
     return {n: read_table(spark, base_dir, n) for n in names}
 
 
-def named_table(spark: SparkSession, name: str, tables: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Open a table by bare or qualified name: from ``tables`` first, else the catalog."""
-    if tables:
-        for key, df in tables.items():
-            if key.lower() == name.lower() or key.lower() == name.split(".")[-1].lower():
-                return df
-    return spark.table(name)
+def database_tables(spark: SparkSession, database: str, names=DATA_TABLES) -> dict[str, DataFrame]:
+    """Tables of one catalog database, opened by their qualified names."""
+    return {n: spark.table(f"`{database}`.`{n}`") for n in names}
