@@ -2,39 +2,77 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dqlake.llm.common import documents, key_filter, might_hold, stored, text_of
 from dqlake.llm.components import connected_components
+from dqlake.llm.word_hashing import mixed
 
-#: Characters in a shingle; shingles begin where words begin, which keeps them aligned after an edit.
-SHINGLE_CHARS = 12
+#: Characters in a shingle; one begins at every character of a line. A shorter line is its own only shingle.
+SHINGLE_CHARS = 5
 SIMILARITY = 0.8
-#: A band is a pair of these minima. At similarity 0.8, two or more of five agree with probability 0.993.
-MINIMA = 5
+#: Lines with equal minima in all rows of a band meet. At similarity 0.8 that happens with probability 0.996.
+BANDS, BAND_ROWS = 14, 5
 #: In round ``r``, a bucket's lines are compared with its ``LEADS ** r`` smallest keys.
 LEADS = 16
-
-
-def _shingles(line: Column) -> Column:
-    """Hashes of the character shingles of a line."""
-    cut = F.regexp_extract_all(line, F.lit(rf"(?=(.{{1,{SHINGLE_CHARS}}}))\S+"), F.lit(1))
-    return F.transform(cut, lambda s: F.xxhash64(s))
-
-
-def _minima(shingles: str) -> Column:
-    """Minima of ``hash XOR mask``: each mask orders the hashes in another way."""
-    masks = [F.xxhash64(F.lit(k)) for k in range(MINIMA)]
-    return F.array(*(F.array_min(F.transform(shingles, lambda h, m=m: h.bitwiseXOR(m))) for m in masks))
-
-
-def _bands(minima: str) -> Column:
-    pairs = combinations(range(MINIMA), 2)
-    return F.array(*(F.xxhash64(F.lit(i * MINIMA + j), F.get(minima, F.lit(i)), F.get(minima, F.lit(j))) for i, j in pairs))
+#: Characters whose shingles are hashed at once; a longer line is hashed whole.
+BATCH_CHARS = 1 << 20
+
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Each odd factor orders the hashes in another way.
+_FACTORS = (mixed(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
+
+
+def line_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the character shingles of all lines, in order, and how many each line has."""
+    pad = "\0" * (SHINGLE_CHARS - 1)
+    letters = np.frombuffer((pad.join(lines) + pad).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+    chars = np.array([len(line) for line in lines], dtype=np.int64)
+    counts = np.maximum(chars - len(pad), 1)
+    begins = np.cumsum(chars + len(pad)) - chars - len(pad)
+    rolled = letters[: len(letters) - len(pad)].copy()
+    for k in range(1, SHINGLE_CHARS):
+        rolled *= _BASE
+        rolled += letters[k : len(letters) - len(pad) + k]
+    edge = np.zeros(len(letters) + 1, dtype=np.int8)
+    edge[begins] += 1
+    edge[begins + counts] -= 1
+    return mixed(rolled[np.cumsum(edge[: len(rolled)], dtype=np.int8).astype(bool)]), counts
+
+
+def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Keys and texts of different lines, about ``BATCH_CHARS`` characters at once."""
+    for frame in frames:
+        frame = frame.drop_duplicates("key")
+        part = frame["line"].str.len().cumsum() // BATCH_CHARS
+        for _, rows in frame.groupby(part.to_numpy()):
+            yield rows["key"].to_numpy(), rows["line"].tolist()
+
+
+def _banded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row for each band of each line."""
+    for keys, lines in _batches(frames):
+        hashes, counts = line_shingles(lines)
+        high, begins = (hashes >> np.uint64(32)).astype(np.uint32), np.cumsum(counts) - counts
+        for band, factors in enumerate(_FACTORS.reshape(BANDS, BAND_ROWS)):
+            signed = np.full(len(keys), np.uint64(band))
+            for factor in factors:
+                signed = mixed(signed * _BASE + np.minimum.reduceat(high * factor, begins))
+            yield pd.DataFrame({"key": keys, "band": signed.view(np.int64)})
+
+
+def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The set of shingles of each line."""
+    for keys, lines in _batches(frames):
+        hashes, counts = line_shingles(lines)
+        parts = np.split(hashes.view(np.int64), np.cumsum(counts)[:-1])
+        yield pd.DataFrame({"key": keys, "s": [np.unique(p) for p in parts]})
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -55,15 +93,14 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     left. So every line of a bucket is compared without making all pairs of similar ones.
     """
     texts = lines.select("key", "line")
-    signed = stored(texts.select("key", _shingles(F.col("line")).alias("s")).select("key", _minima("s").alias("low")), "line-minima")
-    banded = signed.select("key", F.explode(_bands("low")).alias("band"))
+    banded = stored(texts.mapInPandas(_banded, "key long, band long"), "line-bands")
     shared = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
     shared = stored(shared.select(F.col("band").alias("bucket")), "line-buckets")
     members = might_hold(banded, "band", key_filter(shared, "bucket"), "_near").where("_near")
     members = stored(members.join(shared, F.col("band") == F.col("bucket"), "left_semi").distinct(), "line-members")
     sets = might_hold(texts, "key", key_filter(members, "key"), "_near").where("_near")
     sets = sets.select("key", "line").groupBy("key").agg(F.min("line").alias("line"))
-    sets = stored(sets.select("key", F.array_distinct(_shingles(F.col("line"))).alias("s")), "line-sets")
+    sets = stored(sets.mapInPandas(_sets, "key long, s array<long>"), "line-sets")
     links, leads_now = [], 1
     while not members.isEmpty():
         order = F.row_number().over(Window.partitionBy("band").orderBy("key"))

@@ -99,6 +99,12 @@ def test_repeated_lines_leave_later_documents(docs, empty, rows):
     assert dedup_lines(empty).count() == 0
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    lines = ["https://example.com/reports/2024/annual", "https://example.org/forum/thread-77", "Responsibilities", "Responsibility", "春天的河水流过安静的石桥和田野", "春天的河水流过安静的石桥边有一座古老的灯塔", "one", "on"]
+    table = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(lines)], SCHEMA)
+    assert {r["doc_id"]: r["text"] for r in dedup_lines(table).collect()} == dict(enumerate(lines))
+
+
 def test_measures_and_verdicts(spark, docs, empty, rows):
     for r in with_measures(docs).collect():
         text = rows[r["doc_id"]][1] or ""
