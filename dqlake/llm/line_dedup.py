@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqlake.llm.common import documents, key_filter, might_hold, stored, text_of
 from dqlake.llm.components import connected_components
+from dqlake.llm.near_dup import deal_in_blocks, linked
 from dqlake.llm.word_hashing import mixed
 
 #: Characters in a shingle; one begins at every character of a line. A shorter line is its own only shingle.
 SHINGLE_CHARS = 5
-SIMILARITY = 0.8
+PERCENT = 80
 #: Lines with equal minima in all rows of a band meet. At similarity 0.8 that happens with probability 0.996.
 BANDS, BAND_ROWS = 14, 5
-#: In round ``r``, a bucket's lines are compared with its ``LEADS ** r`` smallest keys.
-LEADS = 16
+#: Characters of the lines that one task compares at once; larger buckets are compared block against block.
+BLOCK_CHARS = 2_000_000
 #: Characters whose shingles are hashed at once; a longer line is hashed whole.
 BATCH_CHARS = 1 << 20
 
@@ -67,12 +67,17 @@ def _banded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"key": keys, "band": signed.view(np.int64)})
 
 
-def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The set of shingles of each line."""
-    for keys, lines in _batches(frames):
-        hashes, counts = line_shingles(lines)
-        parts = np.split(hashes.view(np.int64), np.cumsum(counts)[:-1])
-        yield pd.DataFrame({"key": keys, "s": [np.unique(p) for p in parts]})
+def _links(task: pd.DataFrame) -> pd.DataFrame:
+    """Tie each line to the first one of its bucket that it reaches through similar lines."""
+    task = task.sort_values(["group", "doc"], ignore_index=True)
+    texts = task.drop_duplicates("doc")
+    hashes, counts = line_shingles(texts["line"].tolist())
+    sets = dict(zip(texts["doc"], map(np.unique, np.split(hashes, np.cumsum(counts)[:-1])), strict=True))
+    keys = task["doc"].to_numpy()
+    cuts = np.flatnonzero(np.diff(task["group"].to_numpy())) + 1
+    first = [a + linked([sets[k] for k in keys[a:b]], PERCENT) for a, b in zip([0, *cuts], [*cuts, len(task)], strict=True)]
+    found = pd.DataFrame({"a": keys, "b": keys[np.concatenate(first)]})
+    return found[found["a"] != found["b"]].drop_duplicates()
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -88,9 +93,8 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def similar_lines(lines: DataFrame) -> DataFrame:
     """``key`` and ``component`` of every line text that has a similar one, from rows with ``key`` and ``line``.
 
-    A bucket links its lines to its smallest key where their shingle sets have a Jaccard similarity of 0.8 or
-    more; lines that fail there meet again in the next round, with more of the smallest keys, until none is
-    left. So every line of a bucket is compared without making all pairs of similar ones.
+    Lines are similar where their shingle sets have a Jaccard similarity of 0.8 or more. In every bucket each pair
+    of lines is compared unless links already join the two, so a chain of similar lines is one component.
     """
     texts = lines.select("key", "line")
     banded = stored(texts.mapInPandas(_banded, "key long, band long"), "line-bands")
@@ -98,28 +102,19 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     shared = stored(shared.select(F.col("band").alias("bucket")), "line-buckets")
     members = might_hold(banded, "band", key_filter(shared, "bucket"), "_near").where("_near")
     members = stored(members.join(shared, F.col("band") == F.col("bucket"), "left_semi").distinct(), "line-members")
-    sets = might_hold(texts, "key", key_filter(members, "key"), "_near").where("_near")
-    sets = sets.select("key", "line").groupBy("key").agg(F.min("line").alias("line"))
-    sets = stored(sets.mapInPandas(_sets, "key long, s array<long>"), "line-sets")
-    links, leads_now = [], 1
-    while not members.isEmpty():
-        order = F.row_number().over(Window.partitionBy("band").orderBy("key"))
-        leads = members.withColumn("n", order).where(F.col("n") <= leads_now)
-        leads = stored(leads.select("band", F.col("key").alias("lead")), "line-leads")
-        met = members.join(leads, "band").where("key > lead")
-        pairs = met.select("key", "lead").distinct().join(sets.withColumnRenamed("s", "t"), "key")
-        pairs = pairs.join(sets.withColumnRenamed("key", "lead"), "lead")
-        common = F.size(F.array_intersect("s", "t"))
-        alike = common >= SIMILARITY * (F.size("s") + F.size("t") - common)
-        found = stored(pairs.where(alike).select(F.col("key").alias("a"), F.col("lead").alias("b")), "line-pairs")
-        links.append(found)
-        done = found.select(F.col("a").alias("key")).distinct()
-        rest = members.join(leads.withColumnRenamed("lead", "key"), ["band", "key"], "left_anti")
-        members = stored(rest.join(done, "key", "left_anti"), "line-members")
-        leads_now *= LEADS
-    if not links:
-        return members.select("key", F.col("key").alias("component"))
-    return connected_components(reduce(DataFrame.union, links)).withColumnRenamed("node", "key")
+    # Buckets with the same lines, of which similar lines have many, become one.
+    mark = F.pmod(F.xxhash64("key"), F.lit(1 << 40))
+    same = members.groupBy(F.col("band").alias("bucket")).agg(F.xxhash64(F.count("*"), F.sum(mark), F.min("key")).alias("group"))
+    same = stored(same.groupBy("group").agg(F.min("bucket").alias("bucket")), "line-groups")
+    members = members.join(same, F.col("band") == F.col("bucket")).select("group", "key")
+    texts = might_hold(texts, "key", key_filter(members, "key"), "_near").where("_near")
+    texts = stored(texts.groupBy(F.col("key").alias("id")).agg(F.min("line").alias("line")), "line-texts")
+    sizes = texts.select("id", F.length("line").alias("weight"))
+    sized = members.join(sizes, F.col("key") == F.col("id")).select("group", F.col("key").alias("doc"), "weight")
+    dealt = deal_in_blocks(stored(sized, "line-sizes"), BLOCK_CHARS, "line-group-sizes")
+    met = dealt.join(texts, F.col("doc") == F.col("id")).select("task", "i", "j", "group", "doc", "line")
+    links = stored(met.groupBy("task", "i", "j").applyInPandas(_links, "a long, b long"), "line-links")
+    return connected_components(links).withColumnRenamed("node", "key")
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

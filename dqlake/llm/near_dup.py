@@ -144,7 +144,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
-def _dealt(members: DataFrame, most: int, name: str) -> DataFrame:
+def deal_in_blocks(members: DataFrame, most: int, name: str) -> DataFrame:
     """Deal rows ``(group, doc, weight)`` to tasks of about ``most`` weight: ``(task, i, j, group, doc)``.
 
     Small groups share a task. A larger one is cut into blocks with a task for each pair of them, so that any two of its
@@ -223,12 +223,12 @@ def near_duplicates(
     met = met.where("rows > 1").select(F.xxhash64("rows", "sum", "low").alias("group"), "doc").distinct()
     met = stored(met.join(alike.select("rep"), F.col("doc") == F.col("rep"), "left_semi").withColumn("weight", F.lit(1)), "near-buckets")
     sketches = sized.select(F.col("doc").alias("id"), "n", "sketch")
-    sifted = _dealt(met, BLOCK_SETS, "near-bucket-sizes").join(sketches, F.col("doc") == F.col("id")).drop("id")
+    sifted = deal_in_blocks(met, BLOCK_SETS, "near-bucket-sizes").join(sketches, F.col("doc") == F.col("id")).drop("id")
     sifted = stored(sifted.groupBy("task", "i", "j").applyInPandas(sift, "a long, b long").distinct(), "near-ties")
 
     gathered = connected_components(sifted).join(sketches.drop("sketch"), F.col("node") == F.col("id"))
     gathered = stored(gathered.select(F.col("component").alias("group"), F.col("node").alias("doc"), F.col("n").alias("weight")), "near-gathered")
-    dealt = stored(_dealt(gathered, BLOCK_SHINGLES, "near-group-sizes").withColumnRenamed("doc", "id"), "near-tasks")
+    dealt = stored(deal_in_blocks(gathered, BLOCK_SHINGLES, "near-group-sizes").withColumnRenamed("doc", "id"), "near-tasks")
     near = key_filter(dealt.select(F.xxhash64("id").alias("key")), "key")
     texts = might_hold(rows.withColumn("_key", F.xxhash64("doc")), "_key", near, "_near").where("_near")
     texts = texts.select("doc", "text").join(dealt, F.col("doc") == F.col("id"))

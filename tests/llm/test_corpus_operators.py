@@ -105,6 +105,25 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert {r["doc_id"]: r["text"] for r in dedup_lines(table).collect()} == dict(enumerate(lines))
 
 
+def test_chains_of_similar_lines_are_one_component(spark):
+    draw, lines = random.Random(6), []
+    for n in range(60):
+        words = prose(100 + n, 40).split()
+        for _ in range(5):
+            lines.append(" ".join(words))
+            at = draw.randrange(38)
+            words[at : at + 2] = [f"new{draw.randrange(10**6)}", f"other{draw.randrange(10**6)}"]
+    sets = [{t[k : k + 5] for k in range(len(t) - 4)} for t in lines]
+    lead = list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            if lead[a] != lead[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((lead[a], lead[b]))
+                lead = [low if k == high else k for k in lead]
+    table = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(lines)], SCHEMA)
+    assert {r["doc_id"] for r in dedup_lines(table).collect() if r["text"]} == set(lead)
+
+
 def test_measures_and_verdicts(spark, docs, empty, rows):
     for r in with_measures(docs).collect():
         text = rows[r["doc_id"]][1] or ""
