@@ -46,6 +46,16 @@ UNKNOWN_SAMPLE = 2000
 MIN_PROBABILITY = 0.5
 #: Share of a template's word pairs, in the same order or not, that a paragraph must hold.
 MIN_OVERLAP = 0.6
+#: Longer lines are read in windows of this many word pairs, each half over the one before.
+WINDOW = 60
+#: The word pair that tells families with similar names apart.
+TELLING = {
+    "gpl": re.compile(r"(?!lesser )\w+ general"),
+    "lgpl": re.compile("lesser general"),
+    "cc-by": re.compile(r"(by|attribution) \d+"),
+    "cc-by-sa": re.compile("(by|attribution) (sa|sharealike)"),
+    "cc-by-nc": re.compile("(by|attribution) (nc|noncommercial)"),
+}
 
 _TOKEN = re.compile(r"[^\W_]+")
 
@@ -63,6 +73,7 @@ class LicenseModel:
 
     def __init__(self, unknown: list[str], seed: int = 5) -> None:
         draw = np.random.default_rng(seed)
+        self.templates = {family: [set(_pairs(t)) for t in ts] for family, ts in TEMPLATES.items()}
         self.index = {p: i for i, p in enumerate(sorted({p for ts in TEMPLATES.values() for t in ts for p in _pairs(t)}))}
         examples = []
         for family, texts in TEMPLATES.items():
@@ -100,22 +111,40 @@ class LicenseModel:
         z = np.exp(z - z.max(axis=1, keepdims=True))
         return z / z.sum(axis=1, keepdims=True)
 
-    def classify(self, paragraph: str) -> tuple[str, float, float] | None:
-        """Family, its probability and the best overlap with its templates; none where it stays unknown."""
+    def _confirmed(self, have: set[str], whole: bool) -> Iterator[tuple[str, float, float]]:
+        """Families that a template and the classifier confirm; beside others, a family is judged by its own word pairs."""
+        overlaps = {family: max(len(have & t) / len(t) for t in ts) for family, ts in self.templates.items()}
+        overlaps = {family: x for family, x in overlaps.items() if x >= MIN_OVERLAP}
+        if not overlaps:
+            return
+        chances = self._chances(self._row(list(have))[None, :])[0]
+        best = FAMILIES[int(chances.argmax())]
+        for family, overlap in overlaps.items():
+            k = FAMILIES.index(family)
+            if whole and family == best and chances[k] >= MIN_PROBABILITY:
+                yield family, float(chances[k]), overlap
+            elif family not in TELLING or any(map(TELLING[family].fullmatch, have)):
+                own = have.intersection(set().union(*self.templates[family]))
+                chance = float(self._chances(self._row(list(own))[None, :])[0][k])
+                if chance >= MIN_PROBABILITY:
+                    yield family, chance, overlap
+
+    def classify(self, paragraph: str) -> list[tuple[str, float, float]]:
+        """Every family with a notice in the paragraph, its probability and the best overlap with its templates."""
         pairs = _pairs(paragraph)
         if self.index.keys().isdisjoint(pairs):
-            return None
-        chances = self._chances(self._row(pairs)[None, :])[0]
-        best = int(chances.argmax())
-        if not best or chances[best] < MIN_PROBABILITY:
-            return None
-        have = set(pairs)
-        overlap = max(len(have.intersection(p)) / len(p) for p in map(set, map(_pairs, TEMPLATES[FAMILIES[best]])))
-        return (FAMILIES[best], float(chances[best]), overlap) if overlap >= MIN_OVERLAP else None
+            return []
+        whole, half = len(pairs) <= WINDOW, WINDOW // 2
+        starts = [0] if whole else range(0, len(pairs) - half, half)
+        found: dict[str, tuple[str, float, float]] = {}
+        for at in starts:
+            for notice in self._confirmed(set(pairs[at : at + WINDOW]), whole):
+                found[notice[0]] = max(notice, found.get(notice[0], notice))
+        return list(found.values())
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each paragraph (line) with a licence notice: id, ``line_no``, ``family``, ``probability``, ``overlap``.
+    """One row for each family that a paragraph (line) has a notice of: id, ``line_no``, ``family``, ``probability``, ``overlap``.
 
     Texts without a notice have no row, nor have empty and null texts. Repeated rows repeat their notices.
     """
@@ -128,9 +157,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             found = []
             for key, text in batch.itertuples(index=False):
                 for n, line in enumerate(text.split("\n")):
-                    notice = model.classify(line)
-                    if notice:
-                        found.append((key, n, *notice))
+                    found.extend((key, n, *notice) for notice in model.classify(line))
             yield pd.DataFrame(found, columns=[id_col, "line_no", "family", "probability", "overlap"])
 
     kind = dict(rows.dtypes)[id_col]

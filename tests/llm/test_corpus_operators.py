@@ -216,6 +216,18 @@ def test_licences_and_plain_text(spark, empty):
     assert license_notices(empty).count() == 0
 
 
+def test_every_licence_of_a_line_is_found(spark):
+    texts = [
+        "Use it under the Apache License, Version 2.0, or the MIT license.",
+        f"{prose(1, 900)} Licensed under the MIT License. {prose(2, 900)} Licensed under CC BY-SA 4.0 {prose(3, 500)}",
+        "Licensed under the GNU Lesser General Public License version 3",
+        f"{prose(4, 27)} licensed under the GNU Lesser General Public License version 3 {prose(5, 90)}",
+    ]
+    table = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    want = {(0, "apache-2.0"), (0, "mit"), (1, "mit"), (1, "cc-by-sa"), (2, "lgpl"), (3, "lgpl")}
+    assert sorted((r["doc_id"], r["family"]) for r in license_notices(table).collect()) == sorted(want)
+
+
 def test_shards_fit_and_hold_every_row(docs, empty, rows):
     found = shard(docs.union(docs), limit=3000).toPandas()
     assert len(found) == 2 * len(rows)
