@@ -209,6 +209,17 @@ def test_language_model_is_a_distribution_and_learns(spark, empty):
     assert score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_rare_contexts_count_in_a_large_text(spark, monkeypatch):
+    rare = "quixotic zephyr"
+    rows = [(0, "ab " * 400_000, "", 0), (1, rare, "", 0), (2, rare, "", 0), (3, rare[::-1], "", 0)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    scores = {r["doc_id"]: r["score"] for r in score_documents(table, F.col("doc_id") < 2).collect()}
+    assert scores[1] == pytest.approx(scores[2]) and scores[2] > scores[3] / 2
+    monkeypatch.setattr("dqlake.llm.language_model.COMMON_GRAMS", 3)
+    joined = {r["doc_id"]: r["score"] for r in score_documents(table, F.col("doc_id") < 2).collect()}
+    assert joined == pytest.approx(scores)
+
+
 def test_licences_and_plain_text(spark, empty):
     texts = ["Some words here\nLicensed under the Apache License, Version 2.0.", "GNU General Public License, version 3", "the harbour was under the version of events", None]
     table = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA)
