@@ -118,6 +118,10 @@ def labelled_texts(docs: DataFrame, lang_col: str = "lang", text_col: str = "tex
         for k in range(WINDOWS_PER_TEXT)
     ]
     rows = known.select(F.col(lang_col).cast("string").alias("lang"), order.alias("order"), F.array(*pieces).alias("pieces"))
+    # Rows are drawn by their hash at twice the wanted rate, so that only few are ranked, however many a language has.
+    sizes = docs.groupBy(F.col(lang_col).cast("string").alias("_lang")).agg(F.count("*").alias("_size"))
+    rows = rows.join(sizes, F.col("lang") == F.col("_lang"))
+    rows = rows.where(F.pmod("order", F.lit(1 << 40)).cast("double") * F.col("_size") < F.lit(2 * TEXTS_PER_LANGUAGE) * F.lit(1 << 40).cast("double"))
     rows = rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("rank") <= TEXTS_PER_LANGUAGE)
     return rows.select("lang", F.explode("pieces").alias("piece"), "order").toPandas().sort_values(["lang", "order", "piece"])
 
