@@ -30,15 +30,21 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple, TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, IllegalArgumentException, ParseException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dqlake.functions import text
-from dqlake.session import ensure_checkpoint_dir
+from dqlake.session import ensure_checkpoint_dir, run_dir
+
+Result = TypeVar("Result")
 
 DETAILS_SCHEMA = (
     "max bigint, type string, x string, full_match boolean, dictionary string, "
@@ -266,13 +272,11 @@ def bind_rules(
                F.format_string("Table '%s' not found.", F.col("table_name")))
         .when(F.col("status") == "missing_reference",
               F.when(F.col("d.column").isNotNull(),
-                     F.format_string("failed to perform join on '%s': referenced column %s not found.",
-                                     F.col("columns"), F.col("d.column")))
-              .otherwise(F.format_string("failed to perform join on '%s': dictionary '%s' not found.",
+                     F.format_string("Can't look up '%s': there is no column %s.", F.col("columns"), F.col("d.column")))
+              .otherwise(F.format_string("Can't look up '%s': there is no dictionary '%s'.",
                                          F.col("columns"), F.coalesce(F.col("d.dictionary"), F.lit("")))))
         .when(F.col("status") == "missing_column",
-              F.concat(F.lit("Column(s) "), quoted(F.col("missing")),
-                       F.lit(" missing. Table has the following columns: "), quoted(F.col("all_columns"))))
+              F.concat(F.lit("No column "), quoted(F.col("missing")), F.lit(" among "), quoted(F.col("all_columns"))))
         .when(F.col("status") == "invalid", F.col("invalid_reason"))
     )
     out = b.select(
@@ -284,7 +288,7 @@ def bind_rules(
     # Bound rules feed planning, counting and reporting: materialise them once in the
     # shared checkpoint folder instead of re-deriving them for each use.
     ensure_checkpoint_dir(spark)
-    return _set_failing_sql_aside(tables, out.checkpoint(eager=True))
+    return out.checkpoint(eager=True)
 
 
 def _fails_on_rows(df: DataFrame, conditions: list[Column]) -> str | None:
@@ -298,8 +302,8 @@ def _fails_on_rows(df: DataFrame, conditions: list[Column]) -> str | None:
     return None
 
 
-def _set_failing_sql_aside(tables: dict[str, DataFrame], bound: DataFrame) -> DataFrame:
-    """Mark rules invalid whose own SQL parses but fails on some row, so that they stop no other rule.
+def _failing_sql(tables: dict[str, DataFrame], bound: DataFrame) -> dict[int, str]:
+    """Why the own SQL of a rule fails on some row, by rule id.
 
     All such conditions of a table are tried in one scan, and one at a time only after a failure.
     """
@@ -316,14 +320,27 @@ def _set_failing_sql_aside(tables: dict[str, DataFrame], bound: DataFrame) -> Da
             for rule_id, condition in conditions.items():
                 if found := _fails_on_rows(tables[table], [condition]):
                     failing[rule_id] = f"The rule's SQL fails on a row: {found}"
-    if not failing:
-        return bound
+    return failing
+
+
+def run_bound(tables: dict[str, DataFrame], bound: DataFrame, work: Callable[[DataFrame], Result]) -> Result:
+    """``work(bound)``, again without the rules at fault if it stops because their own SQL fails on a row.
+
+    A rule's SQL may parse and still fail on a value, such as a cast of 'abc'. That shows only when rows are read,
+    so ``work`` must run its jobs before it returns. Rules at fault become ``invalid`` and stop no other rule.
+    """
+    try:
+        return work(bound)
+    except (PySparkException, Py4JJavaError):
+        failing = _failing_sql(tables, bound)
+        if not failing:
+            raise
     message = F.create_map(*(F.lit(x) for item in failing.items() for x in item))[F.col("rule_id")]
     failed = F.col("rule_id").isin(*failing) & (F.col("status") == "ok")
-    return bound.withColumns({
+    return work(bound.withColumns({
         "error_message": F.when(failed, message).otherwise(F.col("error_message")),
         "status": F.when(failed, F.lit("invalid")).otherwise(F.col("status")),
-    })
+    }))
 
 
 # ---------------------------------------------------------------------------
@@ -425,13 +442,16 @@ def rule_condition(rule: BoundRule, schema: T.StructType) -> tuple[Column, Colum
     return where & c.isNotNull(), _value_pass(rule, c, dtype)
 
 
+def _key_of(columns: list[str] | tuple[str, ...]) -> tuple[Column, Column]:
+    """(whole, key): whether no column is null, and the values as an array of text."""
+    cols = [F.col(f"`{n}`") for n in columns]
+    return reduce(Column.__and__, [c.isNotNull() for c in cols], F.lit(True)), F.array(*[c.cast("string") for c in cols])
+
+
 def _key(rule: BoundRule) -> tuple[Column, Column]:
-    """(applies, key) of a keyed rule; the key is an array of the values as text."""
-    cols = [F.col(f"`{n}`") for n in rule.bound]
-    applies = _where(rule)
-    for c in cols:
-        applies = applies & c.isNotNull()
-    return applies, F.array(*[c.cast("string") for c in cols])
+    """(applies, key) of a keyed rule."""
+    whole, key = _key_of(rule.bound)
+    return _where(rule) & whole, key
 
 
 # ---------------------------------------------------------------------------
@@ -581,10 +601,33 @@ def run_rules(
     Columns: rule_id, table_name, columns, check_type, check_details, tags,
     severity, status, required, valid, error_message, success.
     """
-    bound = bind_rules(spark, tables, rules, dictionary_values)
-    plan = plan_rules(bound)
-    counts = count_rules(spark, tables, dictionary_values, plan)
-    return attach_counts(bound, counts)
+    return count_bound(spark, tables, bind_rules(spark, tables, rules, dictionary_values), dictionary_values).results
+
+
+class Counted(NamedTuple):
+    """A counted rule set: the rules that ran, their key counts (None without keyed rules) and all results."""
+
+    plan: list[BoundRule]
+    key_counts: DataFrame | None
+    results: DataFrame
+
+
+def count_bound(
+    spark: SparkSession, tables: dict[str, DataFrame], bound: DataFrame, dictionary_values: DataFrame | None = None
+) -> Counted:
+    """Count every bound rule once; counts and key counts are written, so later steps read them again."""
+
+    def counted(rules: DataFrame) -> Counted:
+        out = run_dir(spark, "rule_counts")
+        plan = plan_rules(rules)
+        keyed = keyed_count_table(tables, [r for r in plan if r.check_type in KEYED])
+        if keyed is not None:
+            keyed.write.parquet(f"{out}/keys")
+            keyed = spark.read.parquet(f"{out}/keys")
+        attach_counts(rules, count_rules(spark, tables, dictionary_values, plan, key_counts=keyed)).write.parquet(f"{out}/results")
+        return Counted(plan, keyed, spark.read.parquet(f"{out}/results"))
+
+    return run_bound(tables, bound, counted)
 
 
 def attach_counts(bound: DataFrame, counts: DataFrame) -> DataFrame:
@@ -627,6 +670,18 @@ def orphan_values(
     )
 
 
+def _failing_keys(
+    spark: SparkSession, tables: dict[str, DataFrame], dictionary_values: DataFrame | None, keyed: list[BoundRule], key_counts: DataFrame
+) -> DataFrame:
+    """(slot, key): repeated keys of uniqueness rules, and values that a membership rule doesn't find."""
+    counts = key_counts.join(F.broadcast(_slot_map(spark, keyed)), "slot")
+    failing = counts.where((F.col("check_type") == "unique") & (F.col("n") > 1)).select("slot", "key")
+    refs = reference_values(tables, dictionary_values, [r.ref_key for r in keyed if r.check_type == "in"])
+    if refs is None:
+        return failing
+    return failing.unionByName(counts.where("check_type = 'in'").join(refs, ["ref_key", "key"], "left_anti").select("slot", "key"))
+
+
 def failing_rule_slots(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -637,44 +692,34 @@ def failing_rule_slots(
 ) -> DataFrame:
     """The table's rows with ``failed``: the slots of the planned rules each row fails.
 
-    Row-level rules are evaluated in place. For uniqueness rules the repeated
-    keys, and for membership rules the non-member values, are computed as
-    (usually small) key sets and joined back; AQE broadcasts them only when
-    their runtime size is under the broadcast threshold.
+    Row-level rules are evaluated in place. The failing keys of uniqueness and
+    membership rules are joined back once for each set of key columns, however
+    many rules share it; AQE broadcasts them only when their runtime size is
+    under the broadcast threshold.
     """
     df = tables[table]
     rules = [r for r in plan if r.table == table]
-    row_level = [r for r in rules if r.check_type in ROW_LEVEL]
     keyed = [r for r in rules if r.check_type in KEYED]
     flags = []
-    for r in row_level:
-        applies, passes = rule_condition(r, df.schema)
-        flags.append(F.when(applies & ~passes, F.lit(r.slot)))
+    for r in rules:
+        if r.check_type in ROW_LEVEL:
+            applies, passes = rule_condition(r, df.schema)
+            flags.append(F.when(applies & ~passes, F.lit(r.slot)))
     out = df
-    bad_keys = None
     if keyed:
-        if key_counts is not None:
-            kc = key_counts.where(F.col("slot").isin([r.slot for r in keyed]))
-        else:
-            kc = keyed_counts(df, keyed)
-        slots = _slot_map(spark, keyed)
-        kc = kc.join(F.broadcast(slots), "slot")
-        refs = reference_values(tables, dictionary_values, [r.ref_key for r in keyed if r.check_type == "in"])
-        uniq_bad = kc.where((F.col("check_type") == "unique") & (F.col("n") > 1)).select("slot", "key")
-        bad_keys = uniq_bad
-        if refs is not None:
-            in_bad = kc.where(F.col("check_type") == "in").join(refs, ["ref_key", "key"], "left_anti").select("slot", "key")
-            bad_keys = bad_keys.unionByName(in_bad)
+        bad = _failing_keys(spark, tables, dictionary_values, keyed, keyed_counts(df, keyed) if key_counts is None else key_counts)
+        by_columns: dict[tuple[str, ...], list[BoundRule]] = {}
         for r in keyed:
-            applies, key = _key(r)
-            col_name = f"__k{r.slot}"
-            out = out.withColumn(col_name, F.when(applies, key))
-            bk = bad_keys.where(F.col("slot") == r.slot).select(
-                F.col("key").alias(col_name), F.lit(True).alias(f"__b{r.slot}")
-            )
-            out = out.join(bk, col_name, "left")
-            flags.append(F.when(F.col(f"__b{r.slot}"), F.lit(r.slot)))
-    failed = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<int>")
+            by_columns.setdefault(tuple(r.bound), []).append(r)
+        for i, (columns, same) in enumerate(by_columns.items()):
+            # Rows without a whole key fail none of these rules. They get keys that no table holds, spread over many.
+            whole, key = _key_of(columns)
+            spread = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in df.columns if c not in columns)), F.lit(4096)).cast("string")
+            out = out.withColumn(f"__key{i}", F.when(whole, key).otherwise(F.array(F.lit(None).cast("string"), *[spread] * len(columns))))
+            slots = bad.where(F.col("slot").isin([r.slot for r in same])).groupBy(F.col("key").alias(f"__key{i}"))
+            out = out.join(slots.agg(F.collect_set("slot").alias(f"__slots{i}")), f"__key{i}", "left")
+            flags += [F.when(_where(r) & F.array_contains(f"__slots{i}", F.lit(r.slot)), F.lit(r.slot)) for r in same]
+    failed = F.array_compact(F.array(*flags)) if flags else F.array().cast("array<int>")
     keep = [F.col(f"`{c}`") for c in df.columns]
     return out.select(*keep, failed.alias("failed"))
 

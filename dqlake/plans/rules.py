@@ -119,18 +119,8 @@ def run_rule_set(spark: SparkSession, base_dir: str, out_dir: str, sample_size:
     header, ordered by table, columns, rule_id). Returns the paths.
     """
     tables, rules, dictionary = _inputs(spark, base_dir)
-    bound = R.bind_rules(spark, tables, rules, dictionary)
-    plan = R.plan_rules(bound)
-    # Key counts of uniqueness and membership rules feed both the counts and the
-    # failing-row samples: compute them once per run.
-    keyed = R.keyed_count_table(tables, [r for r in plan if r.check_type in R.KEYED])
-    if keyed is not None:
-        keyed.write.parquet(f"{out_dir}/key_counts")
-        keyed = spark.read.parquet(f"{out_dir}/key_counts")
-    counts = R.count_rules(spark, tables, dictionary, plan, key_counts=keyed)
-    results_path = f"{out_dir}/counts"
-    R.attach_counts(bound, counts).write.parquet(results_path)
-    results = spark.read.parquet(results_path)
+    # Key counts of uniqueness and membership rules feed both the counts and the samples.
+    plan, keyed, results = R.count_bound(spark, tables, R.bind_rules(spark, tables, rules, dictionary), dictionary)
     samples = R.failed_rows_sample(spark, tables, dictionary, plan, results, k=sample_size, key_counts=keyed)
     full = results.join(samples.select("rule_id", "columns", "sample"), ["rule_id", "columns"], "left").select(
         *results.columns,
@@ -158,10 +148,8 @@ def rule_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def failed_rows_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to five failing rows, as JSON text, per rule result that failed."""
     tables, rules, dictionary = _inputs(spark, base_dir)
-    bound = R.bind_rules(spark, tables, rules, dictionary)
-    plan = R.plan_rules(bound)
-    results = R.attach_counts(bound, R.count_rules(spark, tables, dictionary, plan))
-    return R.failed_rows_sample(spark, tables, dictionary, plan, results)
+    plan, keyed, results = R.count_bound(spark, tables, R.bind_rules(spark, tables, rules, dictionary), dictionary)
+    return R.failed_rows_sample(spark, tables, dictionary, plan, results, key_counts=keyed)
 
 
 # Load or event time of each data table, by which rule counts are split per month.
@@ -176,23 +164,24 @@ def rule_run_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     ``rule_run`` counts. Uniqueness is judged over the whole table.
     """
     tables, rules, dictionary = _inputs(spark, base_dir)
-    bound = R.bind_rules(spark, tables, rules, dictionary)
-    plan = [r for r in R.plan_rules(bound) if r.table in TIME_COLUMNS]
-    out = run_dir(spark, "rule_run_by_month")
-    keyed = R.keyed_count_table(tables, [r for r in plan if r.check_type in R.KEYED])
-    if keyed is not None:
-        keyed.write.parquet(f"{out}/key_counts")
-        keyed = spark.read.parquet(f"{out}/key_counts")
-    parts = []
-    for t in sorted({r.table for r in plan}):
-        month = F.trunc(F.col(TIME_COLUMNS[t]).cast("date"), "month")
-        parts.append(R.counts_by(spark, tables, dictionary, plan, t, month, keyed).select(
-            "rule_id", F.lit(t).alias("table"), "columns", F.col("grp").alias("month"), "required", "valid"))
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
+    on_dated = F.lower("table_name").isin(*TIME_COLUMNS)
+    bound = R.bind_rules(spark, tables, rules.where(on_dated), dictionary)
+
+    def counted(runnable: DataFrame) -> DataFrame:
+        plan = R.plan_rules(runnable)
+        out = run_dir(spark, "rule_run_by_month")
+        keyed = R.keyed_count_table(tables, [r for r in plan if r.check_type in R.KEYED])
+        if keyed is not None:
+            keyed.write.parquet(f"{out}/key_counts")
+            keyed = spark.read.parquet(f"{out}/key_counts")
+        for t, time in TIME_COLUMNS.items():
+            month = F.trunc(F.col(time).cast("date"), "month")
+            months = R.counts_by(spark, tables, dictionary, plan, t, month, keyed)
+            months.select("rule_id", "columns", F.col("grp").cast("date").alias("month"), "required", "valid").write.parquet(f"{out}/months/{t}")
+        return spark.read.parquet(*(f"{out}/months/{t}" for t in TIME_COLUMNS))
+
     names = bound.select("rule_id", "columns", "table_name").distinct()
-    return res.join(names, ["rule_id", "columns"]).select(
+    return R.run_bound(tables, bound, counted).join(names, ["rule_id", "columns"]).select(
         "rule_id", "table_name", "columns", "month", "required", "valid")
 
 

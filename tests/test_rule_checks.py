@@ -141,10 +141,8 @@ def _run(spark, table, rules):
     """Results and samples by rule id; ``rules`` are (id, check, details, where)."""
     rows = [(i, "jobs", [] if check == "compliance" else ["hours"], check, details, where) for i, check, details, where in rules]
     rules = spark.createDataFrame(rows, RULE_SCHEMA).withColumn("tags", F.lit(None).cast("string")).withColumn("severity", F.lit("ERROR"))
-    bound = R.bind_rules(spark, {"jobs": table}, rules, None)
-    plan = R.plan_rules(bound)
-    results = R.attach_counts(bound, R.count_rules(spark, {"jobs": table}, None, plan))
-    samples = R.failed_rows_sample(spark, {"jobs": table}, None, plan, results)
+    plan, keys, results = R.count_bound(spark, {"jobs": table}, R.bind_rules(spark, {"jobs": table}, rules, None))
+    samples = R.failed_rows_sample(spark, {"jobs": table}, None, plan, results, key_counts=keys)
     return {r["rule_id"]: r for r in results.collect()}, {r["rule_id"]: r["sample"] for r in samples.collect()}
 
 
@@ -166,3 +164,26 @@ def test_samples_hold_open_end_dates(spark):
     jobs = spark.sql("SELECT id, cast(null AS string) AS hours, timestamp_ntz'9999-12-31 00:00:00' AS ends FROM range(9)")
     _, samples = _run(spark, jobs, [(1, "complete", '{}', None)])
     assert len(samples[1]) == 5 and all('"ends":"9999-12-31T00:00:00' in s for s in samples[1])
+
+
+def test_binding_reads_no_rows(spark):
+    """A cast that fails on a value is no fault that binding can see."""
+    jobs = spark.createDataFrame([(1, "abc")], "id long, hours string")
+    rules = spark.createDataFrame([(1, "jobs", [], "compliance", '{"predicate": "cast(hours as int) > 0"}', None)], RULE_SCHEMA)
+    rules = rules.withColumn("tags", F.lit(None).cast("string")).withColumn("severity", F.lit("ERROR"))
+    assert [r["status"] for r in R.bind_rules(spark, {"jobs": jobs}, rules, None).collect()] == ["ok"]
+
+
+def test_rules_on_the_same_columns_share_one_join(spark):
+    jobs = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "c")], "id long, code string")
+    parents = spark.createDataFrame([("a",), ("c",)], "code string")
+    given = [(1, "unique", "{}", None), (2, "unique", "{}", "id > 1"), (3, "in", '{"column": "parents.code"}', None), (4, "in", '{"column": "parents.code"}', "id = 1")]
+    rules = spark.createDataFrame([(i, "jobs", ["code"], check, details, where) for i, check, details, where in given], RULE_SCHEMA)
+    rules = rules.withColumn("tags", F.lit(None).cast("string")).withColumn("severity", F.lit("ERROR"))
+    tables = {"jobs": jobs, "parents": parents}
+    plan, keys, _ = R.count_bound(spark, tables, R.bind_rules(spark, tables, rules, None))
+    flagged = R.failing_rule_slots(spark, tables, None, plan, "jobs", keys)
+    ids = {r.slot: r.rule_id for r in plan}
+    assert {r["id"]: {ids[s] for s in r["failed"]} for r in flagged.collect()} == {1: {1}, 2: {1}, 3: {3}, 4: set(), 5: set()}
+    of_rows = [line for line in flagged._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    assert len(of_rows) == 1
