@@ -9,9 +9,11 @@ pairs of versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dqlake.session import run_dir
+
 
 def snapshot_as_of(df: DataFrame, key: str = "job_id", ts: str = "2024-07-01 00:00:00") -> DataFrame:
     """Rows live at ``ts``: latest valid version per key by sequence, soft deletes dropped."""
@@ -108,3 +110,82 @@ def rebuild_history(df: DataFrame, key: str = "job_id") -> DataFrame:
     kept = ordered.where(F.col("_next").isNull() | (F.col("_next") != F.col("etl_valid_from")))
     kept = kept.withColumn("etl_valid_to", F.coalesce("_next", own_end)).drop("_next")
     return kept.where(F.coalesce("etl_soft_del", F.lit("N")) != "Y")
+
+
+#: Times are cut into blocks of 2 to the k microseconds; the largest covers every date.
+_LEVELS = 60
+
+
+def _micros(c: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), c)
+
+
+def _newest_covering(points: DataFrame, history: DataFrame) -> DataFrame:
+    """``_row, _newest``: of the versions that are valid at each point, the one with the greatest sequence.
+
+    An interval is the union of a few aligned blocks of time, and a point lies in one block of every size. So
+    points and versions meet by equality of blocks, each of which keeps its newest version only: no point meets
+    every version of its key.
+    """
+    odd = "pmod({0}, 2) = 1"
+    blocks = f"""flatten(transform(sequence(0, {_LEVELS - 1}), k -> transform(
+        array(struct(-shiftright(-_from, k) AS low, shiftright(_to, k) AS high)),
+        b -> filter(array(
+            if(b.low < b.high AND {odd.format("b.low")}, struct(k AS level, b.low AS block), null),
+            if(b.low < b.high AND {odd.format("b.high")}, struct(k AS level, b.high - 1 AS block), null)
+        ), x -> x IS NOT NULL))[0]))"""
+    bounds = history.withColumns({
+        "_from": _micros(F.col("_at")),
+        "_to": F.coalesce(_micros(F.col("_version.ends")), F.lit((1 << (_LEVELS - 1)) - 1)),
+    })
+    covered = bounds.select("_key", "_version", F.inline(F.expr(blocks))).groupBy("_key", "level", "block").agg(F.max("_version").alias("_version"))
+    inside = f"transform(sequence(0, {_LEVELS - 1}), k -> struct(k AS level, shiftright(_micros, k) AS block))"
+    at = points.withColumn("_micros", _micros(F.col("_at"))).select("_row", "_key", F.inline(F.expr(inside)))
+    return at.join(covered, ["_key", "level", "block"]).groupBy("_row").agg(F.max("_version").alias("_newest"))
+
+
+def with_version_at(events: DataFrame, history: DataFrame, key: str, time: str, columns: list[str]) -> DataFrame:
+    """``events`` with the ``columns`` of the version of their key that was live at their ``time``.
+
+    Live is the version that ``snapshot_as_of`` gives for that key and time; where there is none, or the key or time
+    is null, the columns are null. Each event comes out once.
+
+    Events and versions of a key are put in one line by time and read in one ordered pass, which carries the
+    newest version begun so far. It is the live one if it is still valid, as it nearly always is. Only events
+    for which it has ended while an older one may go on are looked up among all intervals.
+    """
+    spark = events.sparkSession
+    out = run_dir(spark, "version_at")
+    version = F.struct(
+        F.col("etl_seq_no").alias("seq"), F.col("etl_valid_to").alias("ends"), F.coalesce(F.col("etl_soft_del") == "Y", F.lit(False)).alias("deleted"),
+        F.struct(*(F.col(f"`{c}`") for c in columns)).alias("columns"),
+    )
+    proper = F.col("etl_valid_to").isNull() | (F.col("etl_valid_to") > F.col("etl_valid_from"))
+    begun = history.where(proper & F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"), F.col("etl_valid_from").alias("_at"), version.alias("_version"))
+    dated = F.col(f"`{key}`").isNotNull() & F.col(f"`{time}`").isNotNull()
+    asked = events.where(dated).select(F.col(f"`{key}`").alias("_key"), F.col(f"`{time}`").alias("_at"), F.struct("*").alias("_event"))
+
+    # At equal times versions stand before events.
+    line = Window.partitionBy("_key").orderBy("_at", F.col("_event").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    never = F.lit("9999-12-31 23:59:59.999999").cast("timestamp_ntz")
+    passed = begun.unionByName(asked, allowMissingColumns=True).withColumns({
+        "_newest": F.max("_version").over(line),
+        "_last_end": F.max(F.when(F.col("_version").isNotNull(), F.coalesce("_version.ends", never))).over(line),
+    }).where(F.col("_event").isNotNull())
+    valid = F.col("_newest").isNotNull() & (F.col("_newest.ends").isNull() | (F.col("_newest.ends") > F.col("_at")))
+    over = F.col("_newest").isNull() | (F.col("_last_end") <= F.col("_at"))
+    passed.select(
+        F.monotonically_increasing_id().alias("_row"), "_event", "_key", "_at", F.when(valid, F.col("_newest")).alias("_newest"), (valid | over).alias("_decided")
+    ).write.parquet(f"{out}/passed")
+    passed = spark.read.parquet(f"{out}/passed")
+
+    open_ = passed.where(~F.col("_decided")).drop("_newest")
+    rest = begun.join(open_.select("_key").distinct(), "_key", "left_semi")
+    _newest_covering(open_, rest).write.parquet(f"{out}/looked_up")
+    found = open_.join(spark.read.parquet(f"{out}/looked_up"), "_row", "left")
+    live = F.when(~F.col("_newest.deleted"), F.col("_newest.columns"))
+    # The same columns in every part, with nulls where nothing can be live.
+    known = passed.where("_decided").select("_event", "_newest").unionByName(found.select("_event", "_newest")).select("_event", live.alias("_live"))
+    undated = events.where(~dated).select(F.struct("*").alias("_event"))
+    return known.unionByName(undated, allowMissingColumns=True).select("_event.*", *(F.col(f"_live.`{c}`") for c in columns))

@@ -118,3 +118,21 @@ def load_typed(
 def work_orders_typed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The work orders whose values all fit their specified types and lengths, as a typed table."""
     return load_typed(read_table(spark, base_dir, "work_orders"), run_dir(spark, "typed_work_orders"))[0]
+
+
+DEFECTS_AT_ORDER_VERSION_SQL = """
+SELECT d.*, w.version_number, w.department_id, w.job_status_id, w.priority, w.etl_seq_no
+FROM defects d LEFT JOIN (
+    SELECT defect_id, w.*
+    FROM defects d JOIN work_orders w ON w.job_id = d.job_id AND w.etl_valid_from <= d.raised_ts
+         AND (w.etl_valid_to IS NULL OR d.raised_ts < w.etl_valid_to)
+    QUALIFY row_number() OVER (PARTITION BY defect_id ORDER BY w.etl_seq_no DESC) = 1
+) w ON w.defect_id = d.defect_id AND w.etl_soft_del IS DISTINCT FROM 'Y'
+"""
+
+
+def defects_at_order_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every defect beside the version of its work order that was live when the defect was raised."""
+    orders = read_table(spark, base_dir, "work_orders")
+    columns = ["version_number", "department_id", "job_status_id", "priority", "etl_seq_no"]
+    return V.with_version_at(read_table(spark, base_dir, "defects"), orders, "job_id", "raised_ts", columns)

@@ -31,3 +31,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/dqlake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` has finished."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

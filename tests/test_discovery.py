@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dqlake.operators import induction, keys
 from dqlake.operators import rules as R
+from dqlake.operators.repairs import nearest_values, repaired_rows
 from dqlake.plans import discovery
 from dqlake.sources.tables import read_tables
 
@@ -68,3 +69,44 @@ def test_rows_that_repeat_change_no_key(spark, data_root):
     once = keys.identifying_sets(defects)
     assert ["defect_id"] in [c for c, _, _ in once]
     assert keys.identifying_sets(defects.union(defects.where(F.col("defect_id") % 2 == 0))) == once
+
+
+def _edits(a, b):
+    line = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, line[0] = line[0], i
+        for j, y in enumerate(b, 1):
+            last, line[j] = line[j], min(line[j] + 1, line[j - 1] + 1, last + (x != y))
+    return line[-1]
+
+
+def _changed(draw, text, n):
+    for _ in range(n):
+        at = draw.randrange(len(text) + 1)
+        text = draw.choice([text[:at] + "é" + text[at:], text[: max(0, at - 1)] + text[at:], text[: max(0, at - 1)] + "x" + text[at:]])
+    return text
+
+
+def test_nearest_values_equal_a_comparison_of_all_pairs(spark):
+    draw = random.Random(3)
+    known = ["", "a", "ab", "AS-01", "AS-02"] + ["".join(draw.choices("abc-0", k=draw.choice([3, 6, 11, 38, 39, 40, 41, 42, 43, 90]))) for _ in range(120)]
+    broken = {_changed(draw, k, n) for k in known for n in (1, 2, 3)} - set(known)
+    got = nearest_values(
+        spark.createDataFrame([("r", b) for b in broken] + [("r", None)], "ref_key string, value string"),
+        spark.createDataFrame([("r", k) for k in known] * 2 + [("r", None), ("other", "ab")], "ref_key string, value string"),
+    )
+    want = {}
+    for b in broken:
+        distances = {k: _edits(b, k) for k in set(known)}
+        least = min(distances.values())
+        nearest = sorted(k for k, d in distances.items() if d == least)
+        if least <= 2:
+            want[b] = (least, len(nearest), nearest[0] if len(nearest) == 1 else None)
+    assert {r.value: (r.distance, r.candidates, r.repair) for r in got.collect()} == want
+
+
+def test_repaired_rows_keep_the_old_value(spark):
+    table = spark.createDataFrame([(1, "AS1"), (2, "AS9"), (3, None), (4, "zz")], "id long, code string")
+    repairs = spark.createDataFrame([("AS9", "AS8"), ("zz", None)], "value string, repair string")
+    got = {r.id: (r.code, r.code_before) for r in repaired_rows(table, repairs, "code").collect()}
+    assert got == {1: ("AS1", None), 2: ("AS8", "AS9"), 3: (None, None), 4: ("zz", None)}
