@@ -316,13 +316,25 @@ def _failing_sql(tables: dict[str, DataFrame], bound: DataFrame) -> dict[int, st
         by_table.setdefault(r["actual_table"], {})[r["rule_id"]] = condition
     failing = {}
     for table, conditions in by_table.items():
-        if _fails_on_rows(tables[table], list(conditions.values())):
+        if table in tables and _fails_on_rows(tables[table], list(conditions.values())):
             for rule_id, condition in conditions.items():
                 if found := _fails_on_rows(tables[table], [condition]):
                     failing[rule_id] = f"The rule's SQL fails on a row: {found}"
     return failing
 
 
+def set_aside(bound: DataFrame, failing: dict[int, str]) -> DataFrame:
+    """The bound rules with those in ``failing`` marked invalid, for the reason given there."""
+    if not failing:
+        return bound
+    message = F.create_map(*(F.lit(x) for item in failing.items() for x in item))[F.col("rule_id")]
+    failed = F.col("rule_id").isin(*failing) & (F.col("status") == "ok")
+    return bound.withColumns({
+        "error_message": F.when(failed, message).otherwise(F.col("error_message")),
+        "status": F.when(failed, F.lit("invalid")).otherwise(F.col("status")),
+    })
+
+
 def run_bound(tables: dict[str, DataFrame], bound: DataFrame, work: Callable[[DataFrame], Result]) -> Result:
     """``work(bound)``, again without the rules at fault if it stops because their own SQL fails on a row.
 
@@ -335,12 +347,7 @@ def run_bound(tables: dict[str, DataFrame], bound: DataFrame, work: Callable[[Da
         failing = _failing_sql(tables, bound)
         if not failing:
             raise
-    message = F.create_map(*(F.lit(x) for item in failing.items() for x in item))[F.col("rule_id")]
-    failed = F.col("rule_id").isin(*failing) & (F.col("status") == "ok")
-    return work(bound.withColumns({
-        "error_message": F.when(failed, message).otherwise(F.col("error_message")),
-        "status": F.when(failed, F.lit("invalid")).otherwise(F.col("status")),
-    }))
+    return work(set_aside(bound, failing))
 
 
 # ---------------------------------------------------------------------------
@@ -537,20 +544,23 @@ def keyed_results(
     keyed: list[BoundRule],
     ref_tables: dict[str, DataFrame] | None = None,
     key_counts: DataFrame | None = None,
+    references: DataFrame | None = None,
 ) -> DataFrame | None:
     """required/valid of uniqueness and membership rules from per-key counts.
 
     ``ref_tables`` supplies referenced (parent) tables when they differ from
     the checked ones, for example when only the checked tables are sampled.
-    ``key_counts`` reuses a saved ``keyed_count_table`` instead of recounting.
+    ``key_counts`` reuses a saved ``keyed_count_table`` instead of recounting,
+    and ``references`` saved ``reference_values``.
     """
     if not keyed:
         return None
     counts = key_counts if key_counts is not None else keyed_count_table(tables, keyed)
     slots = _slot_map(spark, keyed)
     kc = counts.join(F.broadcast(slots), "slot")  # slots: one row per rule, bounded by the rule set
-    refs = reference_values(ref_tables or tables, dictionary_values,
-                            [r.ref_key for r in keyed if r.check_type == "in"])
+    refs = references
+    if refs is None:
+        refs = reference_values(ref_tables or tables, dictionary_values, [r.ref_key for r in keyed if r.check_type == "in"])
     if refs is not None:
         refs = refs.withColumn("member", F.lit(True))
         kc = kc.join(refs, ["ref_key", "key"], "left")

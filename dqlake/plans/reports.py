@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import time
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dqlake.functions import synthetic
+from dqlake.operators.levels import level_rows
 from dqlake.plans import rules as rule_jobs
 from dqlake.session import run_dir, shared_dir
 from dqlake.sources import csv_io
@@ -261,14 +263,18 @@ WHERE earlier >= 5 AND CASE WHEN baseline_sd = 0 THEN abs(pass_rate - baseline_m
 """
 
 
-def pass_rate_anomalies(spark: SparkSession, base_dir: str, window: int = 10, min_history: int = 5,
-                        sigmas: float = 3.0) -> DataFrame:
-    """Runs whose pass rate for a table departs from the previous ``window`` runs by more than ``sigmas``."""
-    h = read_table(spark, base_dir, "check_history").distinct()
-    runs = h.groupBy("job_run_id", "table_name").agg(
+def table_runs(history: DataFrame) -> DataFrame:
+    """``job_run_id, table_name, run_ts, pass_rate`` of every table in every run; repeated rows count once."""
+    return history.distinct().groupBy("job_run_id", "table_name").agg(
         F.min("run_ts").alias("run_ts"),
         (F.count_if(F.coalesce(F.col("success"), F.lit(False))) / F.count(F.lit(1))).alias("pass_rate"),
     )
+
+
+def pass_rate_anomalies(spark: SparkSession, base_dir: str, window: int = 10, min_history: int = 5,
+                        sigmas: float = 3.0) -> DataFrame:
+    """Runs whose pass rate for a table departs from the previous ``window`` runs by more than ``sigmas``."""
+    runs = table_runs(read_table(spark, base_dir, "check_history"))
     w = Window.partitionBy("table_name").orderBy("run_ts", "job_run_id").rowsBetween(-window, -1)
     # A constant history is its own mean; an average of it can differ in the last digit.
     constant = F.min("pass_rate").over(w) == F.max("pass_rate").over(w)
@@ -283,6 +289,27 @@ def pass_rate_anomalies(spark: SparkSession, base_dir: str, window: int = 10, mi
     return stats.where(flag).select("job_run_id", "table_name", "run_ts", "pass_rate", "baseline_mean", "baseline_sd")
 
 
+LEVEL_SCHEMA = "table_name string, level int, first_run_id bigint, first_run_ts timestamp_ntz, runs bigint, pass_rate double, change double"
+
+
+def pass_rate_breaks(spark: SparkSession, base_dir: str, shortest: int = 5, penalty: float = 0.2) -> DataFrame:
+    """The lasting levels of each table's pass rate, with the run at which each begins.
+
+    A level has at least ``shortest`` runs and must pay for its ``penalty``, so single bad runs don't start one.
+    """
+
+    def cut(runs: pd.DataFrame) -> pd.DataFrame:
+        """The levels of one table; a group has one row per run."""
+        runs, out, before = runs.sort_values(["run_ts", "job_run_id"], ignore_index=True), [], None
+        for number, (start, length, rate) in enumerate(level_rows(runs["pass_rate"].tolist(), shortest, penalty), 1):
+            first = runs.iloc[start]
+            out.append((first["table_name"], number, first["job_run_id"], first["run_ts"], length, rate, None if before is None else rate - before))
+            before = rate
+        return pd.DataFrame(out, columns=[c.split()[0] for c in LEVEL_SCHEMA.split(", ")])
+
+    return table_runs(read_table(spark, base_dir, "check_history")).groupBy("table_name").applyInPandas(cut, LEVEL_SCHEMA)
+
+
 HISTORY_POOLS = ["db_name", "table_name", "specification", "kind", "check_name", "severity", "error_message"]
 
 

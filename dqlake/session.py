@@ -33,7 +33,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/dqlake/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def is_written(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` has finished."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match ``pattern`` and hold the output of a finished Spark write."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern, "_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(f.getPath().getParent().toString() for f in found or [])

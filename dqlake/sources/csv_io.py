@@ -65,7 +65,11 @@ def _flatten(df: DataFrame) -> DataFrame:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
             c = F.to_json(c)
-        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+        elif isinstance(f.dataType, T.TimestampNTZType):
+            # Formatting functions read times in the session's zone, where some of them don't exist.
+            written = c.cast("string")
+            c = F.concat(F.replace(F.substring(written, 1, 19), F.lit(" "), F.lit("T")), F.lit("."), F.rpad(F.substring(written, 21, 6), 6, "0"))
+        elif isinstance(f.dataType, T.TimestampType):
             c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         elif isinstance(f.dataType, T.StringType):
             c = _mask_marker(c)
@@ -92,7 +96,7 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType | str, sep: st
         elif isinstance(f.dataType, T.StringType):
             c = _unmask_marker(c)
         elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            c = F.to_timestamp(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").cast(f.dataType)
+            c = c.try_cast(f.dataType)
         else:
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))

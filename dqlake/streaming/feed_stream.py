@@ -69,6 +69,9 @@ def read_latest_state(spark: SparkSession, state_dir: str) -> DataFrame:
     return FD.state_view(spark.read.parquet(_latest_version(spark, state_dir)))
 
 
+HOURLY_SCHEMA = "hour_start timestamp_ntz, status string, update_id string, event_date date"
+
+
 def hourly_counts_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Distinct updates per event hour and status, counting late rows however late they land.
 
@@ -88,7 +91,7 @@ def hourly_counts_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> St
             .where(F.col("ts").isNotNull())
         triples = ev.select(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"), "status",
                             "update_id").distinct().withColumn("event_date", F.to_date("hour_start"))
-        earlier = _earlier_batches(spark, out_dir, batch_id)
+        earlier = _earlier_batches(spark, out_dir, batch_id, HOURLY_SCHEMA)
         if earlier is not None:
             seen = earlier.select("event_date", "hour_start", "status", "update_id")
             triples = triples.join(seen, [triples["event_date"] == seen["event_date"],
@@ -102,7 +105,7 @@ def hourly_counts_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> St
 
 def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current hourly counts: the sum of every committed batch's increments."""
-    return spark.read.parquet(out_dir).groupBy("hour_start", "status").agg(F.count(F.lit(1)).alias("updates")).select(
+    return spark.read.schema(HOURLY_SCHEMA).parquet(out_dir).groupBy("hour_start", "status").agg(F.count(F.lit(1)).alias("updates")).select(
         "hour_start", "status", F.col("updates").cast("bigint").alias("updates"))
 
 
@@ -138,7 +141,8 @@ def dedup_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQ
             .outputMode("append").trigger(availableNow=True).start())
 
 
-def _earlier_batches(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+def _earlier_batches(spark: SparkSession, out_dir: str, batch_id: int, schema: str) -> DataFrame | None:
+    """What earlier batches wrote; the schema is given, since a batch without valid rows leaves no file to take it from."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(out_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -147,7 +151,7 @@ def _earlier_batches(spark: SparkSession, out_dir: str, batch_id: int) -> DataFr
     paths = [st.getPath().toString() for st in fs.listStatus(root)
              if st.getPath().getName().startswith("batch=") and int(st.getPath().getName()[6:]) < batch_id
              and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return spark.read.option("basePath", out_dir).parquet(*paths) if paths else None
+    return spark.read.schema(schema).option("basePath", out_dir).parquet(*paths) if paths else None
 
 
 def rule_counts_stream(stream: DataFrame, plan: list, dictionary_values: DataFrame | None, out_dir: str,
