@@ -57,7 +57,7 @@ def pattern_spans(text: str) -> list[Span]:
             free = at + 1
         at = text.find("@", free)
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             found.append((1, m.start(), m.end()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "") if m.end() - m.start() >= 16 else ""
@@ -233,13 +233,13 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 at = end
         return "".join([*parts, text[at:]])
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
+            out = []
             for at in range(0, len(batch), 512):
-                part = batch.iloc[at : at + 512].copy()
-                texts = part[text_col].tolist()
+                texts = batch.iloc[at : at + 512].tolist()
                 found = find_personal_data([t or "" for t in texts], tagger)
-                part[text_col] = [t if t is None else clean(t, s) for t, (_, s) in zip(texts, found, strict=True)]
-                yield part
+                out += [t if t is None else clean(t, s) for t, (_, s) in zip(texts, found, strict=True)]
+            yield pd.Series(out, dtype=object)
 
-    return docs.mapInPandas(search, docs.schema)
+    return docs.withColumn(text_col, F.pandas_udf(search, "string")(F.col(text_col)))
