@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from collections.abc import Iterator
 from itertools import count
 
@@ -13,6 +14,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from dqlake.llm.common import documents, stored, text_of
 
@@ -21,15 +23,36 @@ END_TOKEN = 1
 #: Sequences that one task packs together. Near-equal sums leave about half a token in each of them unused.
 GROUP_WINDOWS = 128
 
+#: Stands for one id wherever a text holds it.
+END_MARK, END_MARK_ID = "<|endoftext|>", 50256
+#: The faster library gives up on much longer runs of white space.
+LONG_RUN = re.compile(r"\s{50000}")
+
 #: How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def load_tokenizer(folder: str | None = None) -> tiktoken.Encoding:
-    """The 50k byte-level vocabulary of ``folder`` (default: ``TOKENIZER_DIR``); special tokens count as plain text."""
+    """The 50k byte-level vocabulary of ``folder`` (default: ``TOKENIZER_DIR``)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: END_MARK_ID})
+
+
+class TextIds:
+    """The ids of texts in the 50k byte-level vocabulary, as the ``tokenizers`` library gives them."""
+
+    def __init__(self, folder: str | None = None) -> None:
+        self.folder = folder or os.environ["TOKENIZER_DIR"]
+        self.fast = load_tokenizer(self.folder)
+        self.thorough: Tokenizer | None = None
+
+    def __call__(self, text: str) -> list[int]:
+        if not LONG_RUN.search(text):
+            return self.fast.encode(text, allowed_special="all")
+        if self.thorough is None:
+            self.thorough = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+        return self.thorough.encode(text, add_special_tokens=False).ids
 
 
 def tokenized_pieces(
@@ -44,12 +67,12 @@ def tokenized_pieces(
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_dir)
+        ids_of = TextIds(tokenizer_dir)
         for batch in batches:
             for first in range(0, len(batch), 256):
                 rows = []
                 for key, text in batch.iloc[first : first + 256].itertuples(index=False):
-                    ids = np.array([*tokenizer.encode_ordinary(text), END_TOKEN], dtype="<u4")
+                    ids = np.array([*ids_of(text), END_TOKEN], dtype="<u4")
                     at = 0
                     while at < len(ids):
                         part = ids[at : at + (window if len(ids) - at >= window else window // 2)]
