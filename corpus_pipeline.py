@@ -28,8 +28,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents of which no word is left, mostly copies, go."""
-    left = dedup_lines(docs).where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"\S"))
-    return _measured(left.select(docs.columns))
+    left = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    left = left.where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return _measured(left.select(*("text" if c == "text" else f"row.`{c}`" for c in docs.columns)))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

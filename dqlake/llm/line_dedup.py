@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqlake.llm.common import documents, key_filter, might_hold, stored, text_of
+from dqlake.llm.common import documents, key_filter, might_hold, settled, stored, text_of
 from dqlake.llm.components import connected_components
 from dqlake.llm.near_dup import deal_in_blocks, linked
 from dqlake.llm.word_hashing import mixed
@@ -117,13 +117,8 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     return connected_components(links).withColumnRenamed("node", "key")
 
 
-def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the first line of every group of similar lines, in all columns they came with.
-
-    The first line is the one in the smallest id, then the smallest line number. Lines without a word stay.
-    ``lines_dropped`` counts what a text lost; a text that loses all its lines stays as an empty one. Repeated
-    rows of one id and text are one document and lose the same lines. A null text becomes empty.
-    """
+def _repeated_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``_row, _drops``: the numbers of the lines that each text loses."""
     lines = _lines(docs, id_col, text_col)
     alike = similar_lines(lines).withColumnRenamed("key", "similar")
     places = lines.select("doc", "line_no", "key").join(alike, F.col("key") == F.col("similar"), "left")
@@ -131,9 +126,20 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     first = places.groupBy("component").agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("n"))
     first = stored(first.where("n > 1").select(F.col("component").alias("repeated"), "first"), "line-firsts")
     later = places.join(first, F.col("component") == F.col("repeated")).where(F.struct("doc", "line_no") != F.col("first"))
-    drops = later.groupBy(F.col("doc.row").alias("_row")).agg(F.collect_set("line_no").alias("_drops"))
+    return later.groupBy(F.col("doc.row").alias("_row")).agg(F.collect_set("line_no").alias("_drops"))
+
+
+def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with only the first line of every group of similar lines, in all columns they came with.
+
+    The first line is the one in the smallest id, then the smallest line number. Lines without a word stay.
+    ``lines_dropped`` counts what a text lost and replaces a column of that name; a text that loses all its lines stays
+    as an empty one. Repeated rows of one id and text are one document and lose the same lines. A null text becomes
+    empty.
+    """
+    drops = settled(docs.sparkSession, "line-drops", lambda: _repeated_lines(docs, id_col, text_col))
     rows = docs.drop("lines_dropped").withColumn("_key", F.xxhash64(F.col(id_col), text_of(text_col)))
-    rows = rows.join(stored(drops, "line-drops"), F.col("_key") == F.col("_row"), "left").drop("_key", "_row")
+    rows = rows.join(drops, F.col("_key") == F.col("_row"), "left").drop("_key", "_row")
     rows = rows.withColumn("_lines", F.split(text_of(text_col), "\n"))
     stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drops")
     kept = F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "\n")

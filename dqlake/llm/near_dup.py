@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dqlake.llm.common import documents, key_filter, might_hold, stored, text_of
+from dqlake.llm.common import documents, key_filter, might_hold, settled, stored, text_of
 from dqlake.llm.components import connected_components
 from dqlake.llm.word_hashing import mixed, word_hashes
 
@@ -241,9 +241,16 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how: int) -> DataFrame:
-    """``docs`` without the documents that link to one with a smaller id. Rows without an id stay."""
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **how)
-    later = stored(found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_later")), "near-later")
+    """``docs`` with only the smallest id of every group of documents that links join, directly or over others.
+
+    Rows without an id stay.
+    """
+
+    def later_ones() -> DataFrame:
+        found = near_duplicates(docs, id_col=id_col, text_col=text_col, **how)
+        return found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_later"))
+
+    later = settled(docs.sparkSession, "near-later", later_ones)
     return docs.join(later, F.col(id_col) == F.col("_later"), "left_anti")
 
 

@@ -22,12 +22,13 @@ LONGEST = 16
 BYTES = -30.0
 TABLE_BITS = 19
 CELLS = 1 << 20
-BATCH_TEXTS = 256
+#: Texts that share the lattices of their words.
+BATCH_TEXTS = 1024
 
 _SPACE_MARK = "▁"
 #: Stands for a space mark that the text itself holds, which only byte pieces can write.
 _OWN_MARK = "\udc81"
-_UNIT = re.compile(r" ?[^ \n]+|[ \n]")
+_UNIT = re.compile(r" {1,64}(?= [^ \n])| ?[^ \n]+| {1,64}|\n")
 _BASE = 1_000_003
 
 
@@ -41,7 +42,7 @@ def _keys(codes: np.ndarray) -> np.ndarray:
 
 
 class PieceSampler:
-    """Lattices of pieces over units, which are a word with the space before it, a lone space or a line feed."""
+    """Lattices of pieces over units, which are a word with the space before it, other spaces in a row (64 at most) or a line feed."""
 
     def __init__(self, path: str) -> None:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
