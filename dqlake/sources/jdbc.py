@@ -32,6 +32,6 @@ def jdbc_snapshot(
         )
         reader.write.parquet(f"{dest}/{table}")
         written = spark.read.parquet(f"{dest}/{table}").count()
-        rows.append((table, int(bounds["N"]), written))
+        rows.append((table, int(bounds[2]), written))
     return spark.createDataFrame(rows, "table_name string, source_rows bigint, written_rows bigint").select(
         "table_name", "source_rows", "written_rows", (F.col("source_rows") == F.col("written_rows")).alias("same_count"))
