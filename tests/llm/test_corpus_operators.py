@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from dqlake.llm.common import stored
 from dqlake.llm.components import connected_components
 from dqlake.llm.exact_dedup import exact_duplicates
 from dqlake.llm.language_model import score_documents
@@ -19,7 +20,7 @@ from dqlake.llm.line_dedup import dedup_lines
 from dqlake.llm.near_dup import linked, maybe_linked, near_duplicates, parity_sketch, shingle_sets
 from dqlake.llm.packing import load_tokenizer, near_equal_windows, pack, tokenized_pieces
 from dqlake.llm.personal_data import find_personal_data, pattern_spans, reconciled, rewritten, train_tagger
-from dqlake.llm.quality import good_documents, judge, with_measures
+from dqlake.llm.quality import fit_votes, good_documents, judge, votes, with_measures
 from dqlake.llm.sampled_pieces import PieceSampler, sampled_pieces
 from dqlake.llm.sharding import shard
 
@@ -131,7 +132,10 @@ def test_measures_and_verdicts(spark, docs, empty, rows):
         windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
         seen = Counter(windows)
         repeated = {k + j for k, w in enumerate(windows) if seen[w] > 1 for j in range(5)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"]) == (len(words), sum(map(len, words)), len(repeated))
+        assert (r["n_symbols"], r["n_dup_lines"]) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
+        assert (r["n_distinct"], r["n_stutters"]) == (len(set(words)), sum(a == b for a, b in zip(words, words[1:])))
     good = [(k, prose(k, 90), "", 0) for k in range(40)]
     bad = [(100 + k, " ".join(w + "###" for w in prose(k, 60).split()), "", 0) for k in range(8)] + [(200, "a b " * 40, "", 0), (201, None, "", 0)]
     table = spark.createDataFrame(good + bad, SCHEMA)
@@ -139,6 +143,35 @@ def test_measures_and_verdicts(spark, docs, empty, rows):
     assert judge(with_measures(empty)).count() == 0
 
 
+def test_a_noisy_rule_is_outvoted():
+    """Made-up votes: three rules that are right in 95 of 100 rows, and one that tosses a coin."""
+    draw, rows = random.Random(4), []
+    for _ in range(4000):
+        good = draw.random() < 0.8
+        right = [(1 if good else -1) * (1 if draw.random() < 0.95 else -1) for _ in range(3)]
+        rows.append((good, (*right, draw.choice((-1, 1)))))
+    quality = fit_votes(Counter(p for _, p in rows), [[0, 1, 2, 3]])
+    verdicts = sum((quality[p] >= 0.5) == good for good, p in rows) / len(rows)
+    must_pass = sum((-1 not in p) == good for good, p in rows) / len(rows)
+    assert verdicts > 0.97 and must_pass < 0.7
+    assert quality[1, 1, 1, -1] > 0.9 and quality[-1, -1, -1, 1] < 0.1
+
+
+def test_verdicts_are_as_right_as_a_filter_that_all_rules_must_pass(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{base}/labels.parquet").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    judged = judge(stored(with_measures(spark.read.parquet(f"{base}/documents.parquet")), "judged"))
+    judged = judged.where("not base_failed").join(labels, F.col("doc_id") == F.col("id"))
+    rules = [v for kind in votes().values() for v in kind.values()]
+    rows = judged.select("label", "kept", (F.least(*rules) >= 0).alias("passed")).collect()
+    right = {c: sum(r[c] == (r["label"] == 1) for r in rows) / len(rows) for c in ("kept", "passed")}
+    assert right["kept"] >= max(0.98, right["passed"])
+
+
+def test_unseen_votes_get_a_verdict(spark, docs, empty):
+    assert judge(with_measures(docs), learn_from=with_measures(empty)).where("kept is null or quality is null").count() == 0
+
+
 def test_pieces_are_whole_and_windows_fit(docs, empty, rows):
     pieces = tokenized_pieces(docs, window=64)
     tokenizer = load_tokenizer()
