@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dqlake.operators import rules as R
+from dqlake.session import run_dir
 
 #: A listed value is held by at least this share of the non-null rows, so a list has at most 100 values.
 VALUE_PERCENT = 1
@@ -100,3 +101,74 @@ def as_rules(suggestions: DataFrame, first_id: int, severity: str = "WARNING") -
         F.array("column_name").alias("columns"), "check_type", details.alias("check_details"),
         F.lit("suggested").alias("tags"), F.lit(None).cast("string").alias("where_clause"), F.lit(severity).alias("severity"),
     )
+
+
+#: Sets of up to three values ``column = value`` of a row, each value as its number; numbers ascend in column order.
+_VALUE_SETS = """concat(
+    transform(held, a -> array(a)),
+    flatten(transform(held, a -> transform(filter(held, b -> b > a), b -> array(a, b)))),
+    flatten(flatten(transform(held, a -> transform(filter(held, b -> b > a), b -> transform(filter(held, c -> c > b), c -> array(a, b, c))))))
+)"""
+
+
+def conditional_rules(df: DataFrame, percent: int = 95, least_rows: int = 10, least_percent: int = 1) -> DataFrame:
+    """``conditions, result_column, result_value, required, valid``: one or two values of a row that imply another.
+
+    ``required`` rows meet the conditions and ``valid`` ones also have the result. An implication has at least
+    ``least_rows`` valid rows, ``least_percent`` of all rows and ``percent`` of the required ones. Left out are
+    results that hold as often in all rows, and second conditions that a rule doesn't need. Text columns only; a
+    null meets nothing.
+
+    Only values that are frequent themselves can take part. Rows that agree in these become one row with a count,
+    and the sets of up to three values are counted over such rows. A row has one set of three for each choice of
+    columns, so the number of frequent sets has a bound that doesn't depend on the number of rows.
+    """
+    spark, columns, rows = df.sparkSession, _text_columns(df), df.count()
+    frequent = frequent_values(df, least_percent)
+    items = [(c, v) for c in columns for v in frequent.get(c, [])]
+    numbers = {c: F.create_map(*(F.lit(x) for i, (own, v) in enumerate(items) if own == c for x in (v, i))) for c in columns if frequent.get(c)}
+    held = F.array_compact(F.array(*(F.try_element_at(m, F.col(f"`{c}`")) for c, m in numbers.items())).cast("array<int>"))
+    alike = df.select(held.alias("held")).groupBy("held").agg(F.count("*").alias("n"))
+    sets = alike.select(F.explode(F.expr(_VALUE_SETS)).alias("items"), "n").groupBy("items").agg(F.sum("n").alias("n"))
+    often = sets.where((F.col("n") >= least_rows) & (F.col("n") * 100 >= rows * least_percent))
+    out = run_dir(spark, "frequent_value_sets")
+    often.write.parquet(out)
+    often = spark.read.schema(often.schema).parquet(out)
+
+    def count_of(name: str) -> DataFrame:
+        return often.select(F.col("items").alias(f"_{name}"), F.col("n").alias(name))
+
+    rules = often.where(F.size("items") > 1).select("items", F.col("n").alias("valid"), F.explode("items").alias("result"))
+    rules = rules.withColumn("given", F.array_remove("items", F.col("result")))
+    rules = rules.join(count_of("required"), F.col("given") == F.col("_required")).where(F.col("valid") * 100 >= F.col("required") * percent)
+    rules = rules.join(count_of("anyway"), F.array("result") == F.col("_anyway")).where(F.col("anyway") * 100 < rows * percent)
+    for i in (0, 1):
+        one = F.get("given", F.lit(i))
+        rules = rules.join(count_of(f"alone{i}"), F.array(one) == F.col(f"_alone{i}"), "left")
+        rules = rules.join(count_of(f"both{i}"), F.array_sort(F.array(one, "result")) == F.col(f"_both{i}"), "left")
+        enough = F.coalesce(F.col(f"both{i}") * 100 >= F.col(f"alone{i}") * percent, F.lit(False))
+        rules = rules.where((F.size("given") == 1) | ~enough)
+    names = F.array(*(F.struct(F.lit(c).alias("column_name"), F.lit(v).alias("value")) for c, v in items or [("", "")]))
+    result = F.get(names, F.col("result"))
+    return rules.select(
+        F.transform("given", lambda i: F.get(names, i)).alias("conditions"),
+        result["column_name"].alias("result_column"), result["value"].alias("result_value"), "required", "valid",
+    )
+
+
+def implications_as_rules(found: DataFrame, first_id: int, severity: str = "WARNING") -> DataFrame:
+    """Implications with their ``table_name`` as 'compliance' rules of the rule table, the conditions as row filter."""
+
+    def equals(column: Column, value: Column) -> Column:
+        quoted = F.replace(F.replace(value, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("\\'"))
+        return F.concat(F.lit("`"), column, F.lit("` = '"), quoted, F.lit("'"))
+
+    order = Window.orderBy("table_name", "conditions", "result_column", "result_value")  # some thousands of rows at most
+    return found.select(
+        (F.row_number().over(order) + F.lit(first_id - 1)).cast("long").alias("rule_id"), "table_name",
+        F.array().cast("array<string>").alias("columns"), F.lit("compliance").alias("check_type"),
+        F.to_json(F.struct(equals(F.col("result_column"), F.col("result_value")).alias("predicate"))).alias("check_details"),
+        F.lit("suggested").alias("tags"),
+        F.array_join(F.transform("conditions", lambda c: equals(c["column_name"], c["value"])), " AND ").alias("where_clause"),
+        F.lit(severity).alias("severity"),
+    )

@@ -189,3 +189,34 @@ def with_version_at(events: DataFrame, history: DataFrame, key: str, time: str,
     known = passed.where("_decided").select("_event", "_newest").unionByName(found.select("_event", "_newest")).select("_event", live.alias("_live"))
     undated = events.where(~dated).select(F.struct("*").alias("_event"))
     return known.unionByName(undated, allowMissingColumns=True).select("_event.*", *(F.col(f"_live.`{c}`") for c in columns))
+
+
+def live_daily(df: DataFrame, column: str, first: str, last: str, key: str = "job_id") -> DataFrame:
+    """``day, <column>, keys``: how many keys are live with each value of ``column`` at the start of every day.
+
+    Live is what ``snapshot_as_of`` gives for 00:00 of the day. Every value in the table, null too, has a row for every day.
+
+    What is live can change only where a version begins or ends. Each key is looked up on those days alone, and adds
+    one to its value there and takes it back on its next such day; running sums over the few values and days give
+    the counts, so no version is repeated for each day that it lasts.
+    """
+    out = run_dir(df.sparkSession, "live_daily")
+    start, end = F.lit(first).cast("date"), F.lit(last).cast("date")
+
+    def day_from(c: str) -> Column:
+        """The first day that begins at the time or after it."""
+        day = F.col(c).cast("date")
+        return F.greatest(start, F.when(day.cast("timestamp_ntz") < F.col(c), F.date_add(day, 1)).otherwise(day))
+
+    turns = df.select(key, F.explode(F.array(day_from("etl_valid_from"), day_from("etl_valid_to"))).alias("day"))
+    turns = turns.where(F.col("day") <= end).select(key, "day").distinct().withColumn("moment", F.col("day").cast("timestamp_ntz"))
+    values = df.select(F.struct(F.col(column).alias("value")).alias("held"), *(c for c in df.columns if c != "held"))
+    at = with_version_at(turns, values, key, "moment", ["held"])
+    at = at.withColumn("until", F.lead("day").over(Window.partitionBy(key).orderBy("day"))).where(F.col("held").isNotNull())
+    steps = F.array(F.struct(F.col("day").alias("day"), F.lit(1).alias("step")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("step")))
+    moves = at.select("held.value", F.inline(steps)).where(F.col("day").isNotNull()).groupBy("value", "day").agg(F.sum("step").alias("step"))
+    days = df.select(F.col(column).alias("value")).distinct().select("value", F.explode(F.sequence(start, end)).alias("day"), F.lit(0).alias("step"))
+    so_far = F.sum("step").over(Window.partitionBy("value").orderBy("day"))
+    summed = days.unionByName(moves).groupBy("value", "day").agg(F.sum("step").alias("step"))
+    summed.select("day", F.col("value").alias(column), so_far.alias("keys")).write.parquet(out)
+    return df.sparkSession.read.parquet(out)

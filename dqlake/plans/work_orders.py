@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dqlake.operators import codes as K
 from dqlake.operators import conform as C
+from dqlake.operators import sequences as S
 from dqlake.operators import versions as V
 from dqlake.session import run_dir
 from dqlake.sources.tables import read_table
@@ -136,3 +137,30 @@ def defects_at_order_version(spark: SparkSession, base_dir: str) -> DataFrame:
     orders = read_table(spark, base_dir, "work_orders")
     columns = ["version_number", "department_id", "job_status_id", "priority", "etl_seq_no"]
     return V.with_version_at(read_table(spark, base_dir, "defects"), orders, "job_id", "raised_ts", columns)
+
+
+LIVE_JOBS_DAILY_SQL = """
+WITH days AS (SELECT unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2024-12-31', INTERVAL 1 DAY)) AS day),
+     live AS (SELECT day, job_id, max_by(struct_pack(s := job_status_id, d := etl_soft_del), etl_seq_no) AS r
+              FROM days JOIN work_orders ON etl_valid_from <= day AND (etl_valid_to IS NULL OR day < etl_valid_to) GROUP BY ALL)
+SELECT d.day::DATE, s.job_status_id, count(l.job_id)
+FROM days d CROSS JOIN (SELECT DISTINCT job_status_id FROM work_orders) s
+LEFT JOIN live l ON l.day = d.day AND l.r.s IS NOT DISTINCT FROM s.job_status_id AND l.r.d IS DISTINCT FROM 'Y'
+GROUP BY ALL
+"""
+
+
+def live_jobs_daily(spark: SparkSession, base_dir: str, first: str = "2023-01-01", last: str = "2024-12-31") -> DataFrame:
+    """Jobs live in each status at the start of every day, to chart how the backlog develops."""
+    return V.live_daily(read_table(spark, base_dir, "work_orders"), "job_status_id", first, last).withColumnRenamed("keys", "jobs")
+
+
+def status_paths(spark: SparkSession, base_dir: str, per_thousand: int = 1) -> DataFrame:
+    """Sequences of statuses that at least ``per_thousand`` of 1,000 jobs pass through, to see how jobs really move.
+
+    ``jobs`` pass through the statuses in that order, ``direct`` ones with no other status between.
+    """
+    orders = read_table(spark, base_dir, "work_orders")
+    paths = S.state_paths(orders, "job_id", "job_status_id", ["version_number", "etl_seq_no"])
+    least = -(-orders.select("job_id").distinct().count() * per_thousand // 1000)
+    return S.frequent_sequences(paths, max(1, least)).select(F.col("sequence").alias("path"), F.col("keys").alias("jobs"), "direct")

@@ -110,3 +110,42 @@ def test_repaired_rows_keep_the_old_value(spark):
     repairs = spark.createDataFrame([("AS9", "AS8"), ("zz", None)], "value string, repair string")
     got = {r.id: (r.code, r.code_before) for r in repaired_rows(table, repairs, "code").collect()}
     assert got == {1: ("AS1", None), 2: ("AS8", "AS9"), 3: (None, None), 4: ("zz", None)}
+
+
+def _implications_by_hand(rows, names, percent=95):
+    """Every condition set against every result, counted row by row."""
+    def held(items):
+        return sum(all(r[c] == v for c, v in items) for r in rows)
+
+    items = sorted({(c, r[c]) for r in rows for c in range(len(names)) if r[c] is not None})
+    found = set()
+    for size in (1, 2):
+        for given in combinations(items, size):
+            for result in items:
+                if len({c for c, _ in (*given, result)}) <= size:
+                    continue
+                valid, required = held([*given, result]), held(given)
+                if valid < 10 or valid * 100 < len(rows) or valid * 100 < required * percent or held([result]) * 100 >= len(rows) * percent:
+                    continue
+                if size == 2 and any(held([g, result]) * 100 >= held([g]) * percent for g in given):
+                    continue
+                found.add((tuple((names[c], v) for c, v in given), names[result[0]], result[1], required, valid))
+    return found
+
+
+def test_conditional_rules_equal_a_search_of_all_conditions(spark):
+    draw, rows = random.Random(8), []
+    for _ in range(600):
+        kind, place = draw.choice(["a", "A", "a ", "it's"]), draw.choice(["x", "y\\", None, ""])
+        linked = "both" if (kind, place) == ("a", "x") else draw.choice(["p", "q"])
+        rows.append((kind, place, linked, "D" if kind == "A" else draw.choice(["U", "I"]), "same"))
+    names = ["kind", "place", "linked", "operation", "constant"]
+    table = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+    found = induction.conditional_rules(table)
+    got = {(tuple(tuple(c) for c in r.conditions), *r[1:]) for r in found.collect()}
+    assert got == _implications_by_hand(rows, names) and len(got) > 3
+    assert induction.conditional_rules(table.where("false")).count() == 0
+
+    rules = induction.implications_as_rules(found.withColumn("table_name", F.lit("t")), 1)
+    run = R.run_rules(spark, {"t": table}, rules, None)
+    assert sorted((r.required, r.valid) for r in run.collect()) == sorted(r[3:] for r in got)
