@@ -299,3 +299,21 @@ def test_digest_of_a_carried_column(docs, rows):
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     for r in exact_duplicates(docs, carry={"digest": digest}).collect():
         assert r["digest"] == hashlib.sha256((rows[r["doc_id"]][1] or "").encode()).hexdigest()
+
+
+def test_look_alike_licences_are_told_apart(spark):
+    want = {
+        "Made available under the terms of the Eclipse Public License 2.0": "epl-2.0",
+        "Licensed under the GNU Affero General Public License, version 3.": "agpl",
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "cc-by-nd",
+        "// SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "Licensed under the Artistic License 2.0": None,
+        "Released under the Example Software Foundation License": None,
+        "The history of the license and of the general public": None,
+    }
+    plain = [(100 + k, prose(k, 30), "", 0) for k in range(20)]
+    table = spark.createDataFrame([(k, text, "", 0) for k, text in enumerate(want)] + plain, SCHEMA)
+    found = {r["doc_id"]: r["family"] for r in license_notices(table).collect()}
+    assert found == {k: family for k, family in enumerate(want.values()) if family}
