@@ -10,6 +10,26 @@ from dqlake.sources.keyed_files import write_keyed_text
 from dqlake.streaming import feed_stream as S
 
 
+def test_many_small_files_are_written_by_many_tasks(spark, tmp_path):
+    lines = spark.createDataFrame([(f"f{i % 40}/x.csv", i, f"line {i}") for i in range(200)], "label string, k int, line string")
+    context = spark.sparkContext
+    context.setJobGroup("keyed files", "keyed files")
+    names = write_keyed_text(lines, "label", ["k"], "line", str(tmp_path / "out"))
+    status = context.statusTracker()
+    tasks = [status.getStageInfo(s).numTasks for j in status.getJobIdsForGroup("keyed files") for s in status.getJobInfo(j).stageIds if status.getStageInfo(s)]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert names == sorted(f"f{i}/x.csv" for i in range(40))
+    assert (tmp_path / "out/f3/x.csv").read_text() == "".join(f"line {i}\n" for i in range(3, 200, 40))
+    assert tasks[-1] == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_schema_files_keep_order_and_quoted_types(spark, tmp_path):
+    rows = [("A$1", 2, "b", "NUMBER(3,1)"), ("A$1", 1, "a", "DATE"), ("B", 1, " c", 'X "y"')]
+    folder = str(tmp_path / "files")
+    assert write_schema_files(spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, declared_type string"), folder) == ["A$1", "B"]
+    assert sorted(map(tuple, read_schema_files(spark, folder).collect())) == sorted(rows)
+
+
 def test_signatures_of_known_values_are_not_broadcast(spark, tmp_path):
     spark.createDataFrame([("r", "AS-0001")], "ref_key string, value string").write.parquet(str(tmp_path / "values"))
     values = spark.read.parquet(str(tmp_path / "values"))
