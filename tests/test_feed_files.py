@@ -30,6 +30,22 @@ def test_schema_files_keep_order_and_quoted_types(spark, tmp_path):
     assert sorted(map(tuple, read_schema_files(spark, folder).collect())) == sorted(rows)
 
 
+def test_each_date_of_the_feed_gets_one_file(spark, tmp_path):
+    for i in range(12):
+        day = tmp_path / f"landing/{i:02d}"
+        day.mkdir(parents=True)
+        dates = "".join(f'"u{i}-{d}","o","p","NEW","1","2024-01-{d:02d}T00:00:00"\n' for d in range(1, 6))
+        (day / "updates.csv").write_text("update_id,order_ref,product_name,status,quantity,updated_at\n" + dates)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert ingest_feed(spark, str(tmp_path / "landing"), str(tmp_path / "out")).count() == 60
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    files = [p.parent.name for p in pathlib.Path(tmp_path, "out/updates").glob("event_date=*/part-*")]
+    assert sorted(files) == [f"event_date=2024-01-{d:02d}" for d in range(1, 6)]
+
+
 def test_signatures_of_known_values_are_not_broadcast(spark, tmp_path):
     spark.createDataFrame([("r", "AS-0001")], "ref_key string, value string").write.parquet(str(tmp_path / "values"))
     values = spark.read.parquet(str(tmp_path / "values"))
