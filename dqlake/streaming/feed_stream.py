@@ -98,7 +98,8 @@ def hourly_counts_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> St
                                           triples["hour_start"] == seen["hour_start"],
                                           triples["status"].eqNullSafe(seen["status"]),
                                           triples["update_id"] == seen["update_id"]], "left_anti")
-        triples.write.mode("overwrite").partitionBy("event_date").parquet(f"{out_dir}/batch={batch_id}")
+        # A date's triples go to one task, or a few if they are many, so a batch leaves few files for each date.
+        triples.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(f"{out_dir}/batch={batch_id}")
 
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
@@ -109,36 +110,36 @@ def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
         "hour_start", "status", F.col("updates").cast("bigint").alias("updates"))
 
 
-DEDUP_COLUMNS = ["update_id", "order_ref", "status", "quantity", "updated_at", "landed_ts", "file_path"]
+FIRST_ARRIVAL_SCHEMA = ("update_id string, order_ref string, status string, quantity string, updated_at string, "
+                        "landed_ts timestamp_ntz, file_path string")
 
 
 def dedup_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Emit each update once, at its first arrival (landed_ts, then file_path, then line_no).
 
-    A stateful operator keyed by update_id remembers, in the checkpointed
-    state store, which ids were already emitted; the first batch holding an
-    id emits its earliest row and later batches drop the id. Output goes to a
-    Parquet file sink, whose commit log makes appends exactly-once across
-    restarts.
+    Each batch is reduced to the earliest row of every update id. An anti-join
+    that reads nothing but ids drops those that earlier batches emitted. The
+    rest is written under the batch id with overwrite, so a replayed batch
+    rewrites exactly its own rows.
     """
-    schema = stream.select(*DEDUP_COLUMNS).schema
+    spark = stream.sparkSession
 
-    def first_arrival(key, batches, state):
-        import pandas as pd
+    def write(batch: DataFrame, batch_id: int) -> None:
+        columns = [c.split()[0] for c in FIRST_ARRIVAL_SCHEMA.split(", ")]
+        earliest = F.min(F.struct("landed_ts", "file_path", "line_no", *(c for c in columns[1:] if c not in ("landed_ts", "file_path"))))
+        first = batch.groupBy("update_id").agg(earliest.alias("row")).select("update_id", *(f"row.{c}" for c in columns[1:]))
+        earlier = _earlier_batches(spark, out_dir, batch_id, FIRST_ARRIVAL_SCHEMA)
+        if earlier is not None:
+            # Ids of all earlier batches may be many, however small their files are.
+            first = first.join(earlier.select("update_id").hint("merge"), "update_id", "left_anti")
+        first.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        state.update((True,))
-        first = rows.sort_values(["landed_ts", "file_path", "line_no"], kind="mergesort").head(1)
-        yield first[DEDUP_COLUMNS]
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
-    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    out = stream.select(*DEDUP_COLUMNS, "line_no").groupBy("update_id").applyInPandasWithState(
-        first_arrival, schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
-    return (out.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+def read_first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every update that ``dedup_stream`` emitted."""
+    return spark.read.schema(FIRST_ARRIVAL_SCHEMA).parquet(out_dir).drop("batch")
 
 
 def _earlier_batches(spark: SparkSession, out_dir: str, batch_id: int, schema: str) -> DataFrame | None:

@@ -46,6 +46,23 @@ def test_each_date_of_the_feed_gets_one_file(spark, tmp_path):
     assert sorted(files) == [f"event_date=2024-01-{d:02d}" for d in range(1, 6)]
 
 
+def test_redelivered_updates_are_emitted_once_at_their_first_arrival(spark, tmp_path):
+    def at(hour):
+        return datetime.datetime(2024, 1, 1, hour)
+
+    schema = "update_id string, order_ref string, status string, quantity string, updated_at string, landed_ts timestamp_ntz, file_path string, line_no int"
+    loads = [
+        [("a", "o1", None, "1", "t", at(2), "f2", 1), ("a", "o1", "NEW", "1", "t", at(1), "f1", 2), ("a", "o1", "OLD", "1", "t", at(1), "f1", 3)],
+        [("a", "o1", "LATE", "1", "t", at(3), "f3", 1), ("b", "o2", None, None, None, at(3), "f3", 2)],
+    ]
+    for i, load in enumerate(loads):
+        spark.createDataFrame(load, schema).write.parquet(str(tmp_path / f"landing/{i}"))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(tmp_path / "landing"))
+        S.run_query(S.dedup_stream(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint")))
+    got = {tuple(r) for r in S.read_first_arrivals(spark, str(tmp_path / "out")).collect()}
+    assert got == {("a", "o1", "NEW", "1", "t", at(1), "f1"), ("b", "o2", None, None, None, at(3), "f3")}
+
+
 def test_signatures_of_known_values_are_not_broadcast(spark, tmp_path):
     spark.createDataFrame([("r", "AS-0001")], "ref_key string, value string").write.parquet(str(tmp_path / "values"))
     values = spark.read.parquet(str(tmp_path / "values"))
