@@ -20,8 +20,6 @@ BLOCK_SHINGLES = 2_000_000
 BLOCK_SETS = 20_000
 #: Below this size sets are cut into groups of three parts, any two of which may match; above it, whole parts must.
 SMALL_SET = 64
-#: Parts with fewer shingles than this are left out of signatures where enough others remain.
-THIN = 3
 BATCH_TEXTS = 512
 
 
@@ -46,8 +44,8 @@ def _signatures(own: np.ndarray, percent: int) -> np.ndarray:
     Similar sets lie in the same size band or in neighbouring ones, so each set signs for its band and the next.
     In a band, similar sets differ in ``most`` shingles at most. The hash range is cut into more groups than
     these differences can spoil: in some group at most ``spoilt`` parts differ, and the others make an equal key.
-    ``spare`` further groups allow keys of thin parts, which many unrelated texts share, to be left out; a set
-    with more thin groups than that signs them all.
+    ``spare`` further groups allow keys of thin parts, which many unrelated texts share, to be left out. Keys are
+    ranked by what they are made of alone, so two sets never leave out all that they share.
     """
     limit = percent / 100
     band = int(math.log(len(own)) / -math.log(limit) + 1e-9)
@@ -69,8 +67,8 @@ def _signatures(own: np.ndarray, percent: int) -> np.ndarray:
             part, held = part.sum(axis=1, keepdims=True) - part, held.sum(axis=1, keepdims=True) - held
         names = np.arange(groups * parts, dtype=np.uint64).reshape(groups, parts) + np.uint64(tag << 40)
         signed = mixed(part ^ mixed(names))
-        thin = held < THIN
-        keys.append((signed if thin.any(axis=1).sum() > spare else signed[~thin]).ravel())
+        rank = (held.astype(np.uint64) << np.uint64(40)) | (signed >> np.uint64(24))
+        keys.append(signed[rank >= np.partition(rank.min(axis=1), spare)[spare]])
     return np.concatenate(keys)
 
 

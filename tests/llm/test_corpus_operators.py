@@ -17,7 +17,7 @@ from dqlake.llm.exact_dedup import exact_duplicates
 from dqlake.llm.language_model import score_documents
 from dqlake.llm.licenses import license_notices
 from dqlake.llm.line_dedup import dedup_lines
-from dqlake.llm.near_dup import linked, maybe_linked, near_duplicates, parity_sketch, shingle_sets
+from dqlake.llm.near_dup import _signatures, linked, maybe_linked, near_duplicates, parity_sketch, shingle_sets
 from dqlake.llm.packing import load_tokenizer, near_equal_windows, pack, tokenized_pieces
 from dqlake.llm.personal_data import find_personal_data, pattern_spans, reconciled, rewritten, train_tagger
 from dqlake.llm.quality import fit_votes, good_documents, judge, votes, with_measures
@@ -86,6 +86,23 @@ def test_sketches_never_part_linked_sets():
     assert all(loose[i] == loose[k] for i, k in enumerate(exact))
 
 
+def test_similar_sets_share_a_signature_and_others_rarely_do():
+    rng = np.random.default_rng(5)
+
+    def keys(hashes):
+        return set(_signatures(np.unique(hashes), 80).tolist())
+
+    for size in [1, 2, 5, 9, 10, 18, 27, 40, 63, 64, 90, 200, 450, 1000] * 20:
+        own = rng.integers(0, 2**64, size, dtype=np.uint64)
+        lost = rng.integers(0, size // 9 + 1)
+        new = rng.integers(0, 2**64, (size - 9 * lost // 5) // 9 if lost else size // 4, dtype=np.uint64)
+        other = np.concatenate([own[lost:], new])
+        if 100 * (size - lost) >= 80 * (size + len(new)):
+            assert keys(own) & keys(other)
+    unrelated = Counter(k for _ in range(300) for k in keys(rng.integers(0, 2**64, 500, dtype=np.uint64)))
+    assert sum(n > 1 for n in unrelated.values()) < 10
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(10, 30)] + [(3, 3), (2, 1), (1, 2)], "a long, b long")
     want = {(k, 10) for k in range(10, 31)} | {(1, 1), (2, 1)}
