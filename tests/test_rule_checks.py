@@ -1,5 +1,7 @@
 """Rule checks on a small invented asset table with nulls, blanks, padding and repeats."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,3 +189,27 @@ def test_rules_on_the_same_columns_share_one_join(spark):
     assert {r["id"]: {ids[s] for s in r["failed"]} for r in flagged.collect()} == {1: {1}, 2: {1}, 3: {3}, 4: set(), 5: set()}
     of_rows = [line for line in flagged._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
     assert len(of_rows) == 1
+
+
+def test_only_first_failing_rows_and_keys_are_looked_at(spark):
+    """A text column without order in the table, with nulls, a shared beginning and one key that half of the rows hold."""
+    rows = [(None if i % 97 == 0 else f"a long shared beginning {i * 7919 % 3000:05d}", i // 2 if i % 2 else 7, None) for i in range(3000)]
+    table = spark.createDataFrame([(f"{i * 7919 % 3000:05d}" if i % 97 else None, *r) for i, r in enumerate(rows)], "code string, name string, ref long, gone string")
+    rules = spark.createDataFrame(
+        [(1, "jobs", ["ref"], "unique", "{}", None, None, None), (2, "jobs", ["gone"], "complete", "{}", None, None, None),
+         (3, "jobs", ["code"], "in", '{"column": "known.code"}', None, None, None)],
+        "rule_id long, table_name string, columns array<string>, check_type string, check_details string, tags string, where_clause string, severity string")
+    for columns in (["code", "name", "ref", "gone"], ["name", "code", "ref", "gone"], ["ref", "name", "code", "gone"]):
+        jobs = table.select(columns)
+        tables = {"jobs": jobs, "known": table.where("code > '00100'").select("code")}
+        plan, keys, results = R.count_bound(spark, tables, R.bind_rules(spark, tables, rules, None))
+        got = {r.rule_id: [json.loads(x) for x in r["sample"]] for r in R.failed_rows_sample(spark, tables, None, plan, results, key_counts=keys).collect()}
+        whole = sorted((r.asDict() for r in jobs.collect()), key=lambda r: [(r[c] is not None, r[c] or 0) for c in columns])
+        assert got[1] == [r for r in whole if r["ref"] == 7][:5]
+        assert got[2] == whole[:5]
+        assert got[3] == [r for r in whole if r["code"] is not None and r["code"] <= "00100"][:5]
+        if columns[0] == "code":
+            unknown = [r for r in plan if r.rule_id == 3]
+            failing = R._failing_keys(spark, tables, None, unknown, keys)
+            assert failing.count() > 90
+            assert R._first_failing_keys(failing, 5).count() == 5
