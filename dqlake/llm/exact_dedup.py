@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqlake.llm.common import documents, key_filter, might_hold, stored, text_of
+from dqlake.llm.common import documents, stored, text_of
+from dqlake.operators.key_filters import key_filter, might_hold
 
 #: Characters that the second test looks at.
 PREFIX_CHARS = 200

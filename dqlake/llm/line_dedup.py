@@ -9,10 +9,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqlake.llm.common import documents, key_filter, might_hold, settled, stored, text_of
+from dqlake.llm.common import documents, settled, stored, text_of
 from dqlake.llm.components import connected_components
 from dqlake.llm.near_dup import deal_in_blocks, linked
 from dqlake.llm.word_hashing import mixed
+from dqlake.operators.key_filters import key_filter, might_hold
 
 #: Characters in a shingle; one begins at every character of a line. A shorter line is its own only shingle.
 SHINGLE_CHARS = 5

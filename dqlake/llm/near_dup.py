@@ -10,9 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dqlake.llm.common import documents, key_filter, might_hold, settled, stored, text_of
+from dqlake.llm.common import documents, settled, stored, text_of
 from dqlake.llm.components import connected_components
 from dqlake.llm.word_hashing import mixed, word_hashes
+from dqlake.operators.key_filters import key_filter, might_hold
 
 #: Shingles that one task compares at once; larger groups are compared block against block.
 BLOCK_SHINGLES = 2_000_000

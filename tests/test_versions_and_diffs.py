@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
+from dqlake.operators import row_diff
 from dqlake.operators.row_diff import diff_rows
 from dqlake.operators.versions import with_version_at
 
@@ -49,3 +50,12 @@ def test_differences_of_rows(spark):
     assert back == {k: (turned[c], m, n, columns) for k, (c, n, m, columns) in found.items()}
     assert diff_rows(source, source, "id").count() == 0
     assert diff_rows(source.where("false"), copy.where("false"), "id").count() == 0
+
+
+def test_values_are_compared_only_for_keys_that_differ(spark, monkeypatch):
+    kept, saved = {}, row_diff._saved
+    monkeypatch.setattr(row_diff, "_saved", lambda df, name: kept.setdefault(name, saved(df, name)))
+    source = spark.range(900).selectExpr("id", "'same' AS a", "id % 7 AS b")
+    copy = source.selectExpr("id", "a", "IF(id = 500, -1, b) AS b")
+    assert [tuple(r) for r in diff_rows(source, copy, "id").collect()] == [(500, "changed", 1, 1, ["b"])]
+    assert [r.row_key for r in kept["row_diff_keys"].collect()] == [500]
