@@ -1,8 +1,8 @@
 """Rule results that are kept up to date as loads arrive, without reading earlier rows again.
 
-Counts of row-level rules add up over loads. For uniqueness and membership rules each load leaves how often it holds
-every key, and the values that others refer to; these are merged, so a later load can change the verdict on earlier
-rows. A load writes its results and what later loads need in one Spark write, whose success marker commits both.
+Counts of row-level rules add up over loads. For uniqueness and dictionary rules each load leaves how often it holds
+every key; these are merged, so a later load can change the verdict on earlier rows. For references between columns it
+leaves the values that others refer to, and those that are still missing after it. A load writes its results and what later loads need in one Spark write, whose success marker commits both.
 """
 
 from __future__ import annotations
@@ -35,6 +35,25 @@ def finished_loads(spark: SparkSession, state_dir: str) -> dict[str, str]:
     return {path.split("/load=")[-1].split("/")[0]: path for path in finished_writes(spark, f"{state_dir}/load=*/*")}
 
 
+def _missing(before: DataFrame, latest: DataFrame, new: DataFrame, arriving: list[R.BoundRule], referring: list[R.BoundRule]) -> DataFrame:
+    """The values, with their counts, that no row so far has in the column they refer to.
+
+    A value once found stays found. So values that were missing are looked for among the new rows alone, and only
+    the values of ``arriving`` rules among all rows.
+    """
+    ref_keys = new.sparkSession.createDataFrame([(r.slot, r.ref_key) for r in referring], "slot int, ref_key string")
+    wanted = [r.ref_key for r in arriving]
+    references = before.where((F.col("part") == "reference") & F.col("ref_key").isin(wanted)).select("ref_key", "key")
+    added = new.where("part = 'reference'").select("ref_key", "key")
+
+    def unmet(values: DataFrame, found: DataFrame) -> DataFrame:
+        values = values.select("slot", "key", "n").join(F.broadcast(ref_keys), "slot")  # one row per rule
+        return values.join(found, ["ref_key", "key"], "left_anti").select("slot", "key", "n")
+
+    missing = unmet(latest.where("part = 'missing'"), added).unionByName(unmet(new.where("part = 'key'"), references.unionByName(added)))
+    return missing.groupBy("slot", "key").agg(F.sum("n").alias("n")).select(F.lit("missing").alias("part"), "*")
+
+
 def add_load(
     spark: SparkSession, state_dir: str, load: str, rows: dict[str, DataFrame], bound: DataFrame, dictionary_values: DataFrame
 ) -> None:
@@ -47,36 +66,51 @@ def add_load(
     if load in done:
         return
     before = _read(spark, [path for name, path in done.items() if name < load])
-    latest = _read(spark, [path for name, path in done.items() if name < load][-1:]).where("part = 'result'")
+    latest = _read(spark, [path for name, path in done.items() if name < load][-1:])
     slots = {(r.rule_id, r.columns): r.slot for r in R.plan_rules(bound)}
-    broken = latest.where("status = 'invalid'").select("rule_id", "error_message").distinct().collect()  # a few rules
+    broken = latest.where("part = 'result' AND status = 'invalid'").select("rule_id", "error_message").distinct().collect()  # a few rules
 
     def counted(runnable: DataFrame) -> None:
         plan, out = R.plan_rules(runnable), run_dir(spark, "rule_load")
         for rule in plan:
             rule.slot = slots[rule.rule_id, rule.columns]
-        keyed = [r for r in plan if r.check_type in R.KEYED]
-        in_columns = [r.ref_key for r in keyed if (r.ref_key or "").startswith("c:") and r.ref_key[2:].rsplit(".", 1)[0] in rows]
-        in_dictionaries = [r.ref_key for r in keyed if (r.ref_key or "").startswith("d:")]
-        new = [R.keyed_count_table(rows, [r for r in keyed if r.table in rows]), R.reference_values(rows, None, in_columns)]
+        unique = [r for r in plan if r.check_type == "unique"]
+        listed = [r for r in plan if r.check_type == "in" and r.ref_key.startswith("d:")]
+        referring = [r for r in plan if r.check_type == "in" and r.ref_key.startswith("c:")]
+        in_columns = [r.ref_key for r in referring if r.ref_key[2:].rsplit(".", 1)[0] in rows]
+        new = [R.keyed_count_table(rows, [r for r in unique + listed + referring if r.table in rows]), R.reference_values(rows, None, in_columns)]
         new = [df.select(F.lit(part).alias("part"), "*") for part, df in zip(("key", "reference"), new, strict=True) if df is not None]
         reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), new, spark.createDataFrame([], _STATE)).write.parquet(f"{out}/new")
         new = spark.read.parquet(f"{out}/new")
 
-        known = before.where("part != 'result'").unionByName(new)
-        keys = known.where("part = 'key'").groupBy("slot", "key").agg(F.sum("n").alias("n"))
-        references = known.where("part = 'reference'").select("ref_key", "key")
-        if in_dictionaries:
-            references = references.unionByName(R.reference_values({}, dictionary_values, in_dictionaries))
-        counts = R.count_rules(spark, rows, None, [r for r in plan if r.check_type in R.ROW_LEVEL and r.table in rows])
-        # Totals of row-level rules so far; those of keyed rules are counted anew from their keys.
-        added = [r.rule_id for r in plan if r.check_type in R.ROW_LEVEL]
-        counts = counts.unionByName(latest.where(F.col("rule_id").isin(added)).select("rule_id", "columns", "required", "valid"))
-        if keyed:
-            counts = counts.unionByName(R.keyed_results(spark, rows, None, keyed, key_counts=keys, references=references.distinct()))
-        counts = counts.groupBy("rule_id", "columns").agg(F.sum("required").alias("required"), F.sum("valid").alias("valid"))
+        _missing(before, latest, new, [r for r in referring if r.table in rows], referring).write.parquet(f"{out}/missing")
+        missing = spark.read.parquet(f"{out}/missing")
+        # Totals so far of the rules that only add up or whose table has no new rows.
+        settled = [r for r in plan if r.check_type in R.ROW_LEVEL] + [r for r in unique if r.table not in rows]
+        totals = latest.where("part = 'result'").select("rule_id", "columns", "required", "valid")
+        parts = [
+            R.count_rules(spark, rows, None, [r for r in plan if r.check_type in R.ROW_LEVEL and r.table in rows]),
+            totals.where(F.col("rule_id").isin([r.rule_id for r in settled])),
+        ]
+        if referring:  # Every value counts as found, less those that are missing.
+            values = new.where("part = 'key'").select("slot", "n", F.col("n").alias("found"))
+            values = values.unionByName(missing.select("slot", F.lit(0).alias("n"), (-F.col("n")).alias("found")))
+            ids = spark.createDataFrame([(r.slot, r.rule_id, r.columns) for r in referring], "slot int, rule_id bigint, columns string")
+            values = values.join(F.broadcast(ids), "slot").groupBy("rule_id", "columns")
+            parts += [
+                values.agg(F.sum("n").alias("required"), F.sum("found").alias("valid")),
+                totals.where(F.col("rule_id").isin([r.rule_id for r in referring])).withColumn("valid", F.col("required")),
+            ]
+        for rules in ([r for r in unique if r.table in rows], listed):
+            if rules:
+                keys = before.unionByName(new).where((F.col("part") == "key") & F.col("slot").isin([r.slot for r in rules]))
+                keys = keys.groupBy("slot", "key").agg(F.sum("n").alias("n"))
+                parts.append(R.keyed_results(spark, {}, dictionary_values, rules, key_counts=keys))
+        counts = reduce(DataFrame.unionByName, parts).groupBy("rule_id", "columns").agg(F.sum("required").alias("required"), F.sum("valid").alias("valid"))
         results = R.attach_counts(runnable, counts).select(F.lit("result").alias("part"), *(c.split()[0] for c in _RESULT.split(", ")))
-        new.unionByName(results, allowMissingColumns=True).write.partitionBy("part").parquet(f"{state_dir}/load={load}/{uuid.uuid4().hex}")
+        kept = new.where((F.col("part") != "key") | F.col("slot").isin([r.slot for r in unique + listed]))
+        kept = kept.unionByName(missing, allowMissingColumns=True).unionByName(results, allowMissingColumns=True)
+        kept.write.partitionBy("part").parquet(f"{state_dir}/load={load}/{uuid.uuid4().hex}")
 
     R.run_bound(rows, R.set_aside(bound, {r.rule_id: r.error_message for r in broken}), counted)
 

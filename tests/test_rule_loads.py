@@ -69,3 +69,17 @@ def test_a_stopped_load_is_done_again(spark, setting, monkeypatch):
     assert list(rule_loads.finished_loads(spark, state)) == ["2024-01"]
     rule_loads.add_load(spark, state, "2024-02", loads["2024-02"], bound, dictionary)
     assert _counts(rule_loads.read_results(spark, state).where("load = '2024-02'"))[1, "code"] == (3, 1, False)
+
+
+def test_a_load_leaves_only_missing_references(spark, setting):
+    """Later loads look for these values alone, not for all earlier ones."""
+    loads, rules, dictionary = setting
+    state = tempfile.mkdtemp(prefix="dqlake-tests-")
+    bound = R.bind_rules(spark, loads["2024-01"], rules, dictionary)
+    slot = next(r.slot for r in R.plan_rules(bound) if r.rule_id == 2)
+    left = {}
+    for name in ("2024-01", "2024-02", "2024-03"):
+        rule_loads.add_load(spark, state, name, loads[name], bound, dictionary)
+        kept = spark.read.parquet(rule_loads.finished_loads(spark, state)[name]).where(F.col("slot") == slot)
+        left[name] = [(r.key, r.n) for r in kept.collect()]
+    assert left == {"2024-01": [(["b"], 1)], "2024-02": [], "2024-03": [(["c"], 2)]}
